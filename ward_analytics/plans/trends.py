@@ -129,17 +129,18 @@ def monthly_segments(segments: DataFrame, months: Period) -> DataFrame:
     ).select("month", "admission_id", "room_id", "bed", "start_date", "start_time", "end_date", "end_time", "hours")
 
 
-def occupancy_by_unit_monthly(
-    spark: SparkSession,
-    source: str,
-    first_month: str = "2023-01",
-    last_month: str = "2024-12",
+def occupancy_for_segments(
+    segments: DataFrame,
+    tables: HospitalTables,
+    months: Period,
     capacities: dict[int, int] | None = None,
+    only_months: list[dt.date] | None = None,
 ) -> DataFrame:
-    """Occupancy per unit for every calendar month of the range, each month on its own."""
-    months = month_range(first_month, last_month)
-    t = HospitalTables(spark, source)
-    stays = monthly_segments(bed_segments(t.transfers, t.admissions), months)
+    """Monthly per-unit occupancy from bed segments (optionally only some months)."""
+    stays = monthly_segments(segments, months)
+    if only_months is not None:
+        stays = stays.filter(F.col("month").isin(list(only_months)))
+    t = tables
     rows = enrich_segments(stays, t.admissions, t.patients, t.services, t.physicians, t.rooms, t.units, unit=0)
     rows = attach_summaries(rows, t.summaries)
     agg = rows.groupBy("month", "unit_id", "unit_name").agg(
@@ -158,3 +159,16 @@ def occupancy_by_unit_monthly(
         available.alias("available_hours"),
         rounded_percentage(F.col("total_hours"), available).alias("occupancy_pct"),
     )
+
+
+def occupancy_by_unit_monthly(
+    spark: SparkSession,
+    source: str,
+    first_month: str = "2023-01",
+    last_month: str = "2024-12",
+    capacities: dict[int, int] | None = None,
+) -> DataFrame:
+    """Occupancy per unit for every calendar month of the range, each month on its own."""
+    t = HospitalTables(spark, source)
+    segments = bed_segments(t.transfers, t.admissions)
+    return occupancy_for_segments(segments, t, month_range(first_month, last_month), capacities)
