@@ -11,9 +11,9 @@ and adaptive execution on the measured size at run time), which broadcasts
 them and falls back to a shuffle join if one ever grows. Patients grows with
 the data and joins last, on the already-reduced rows.
 
-The percentage's total is a one-row aggregate over the report's rows, attached
-as a scalar subquery: no unpartitioned window, and no row travels to a single
-task.
+The percentage is a one-row aggregate over the report's rows (partial sums
+per task, then one merge), attached as a single scalar subquery: no
+unpartitioned window, and no row travels to a single task.
 """
 
 from __future__ import annotations
@@ -105,16 +105,17 @@ def attach_summaries(rows: DataFrame, summaries: DataFrame) -> DataFrame:
     return rows.join(summaries.select("admission_id", "opening_icd10", "opening_icd10_desc"), "admission_id", "left")
 
 
-def total_hours(rows: DataFrame) -> Column:
-    """Scalar subquery: summed hours of ``rows`` (NULL skipped, sentinel ends count 0)."""
-    return rows.agg(F.sum(counted_hours()).alias("total_hours")).scalar()
+def total_hours(rows: DataFrame) -> DataFrame:
+    """One row: summed hours of ``rows`` (NULL skipped, sentinel ends count 0)."""
+    return rows.agg(F.sum(counted_hours()).alias("total_hours"))
 
 
 def rounded_percentage(part: Column, whole: Column) -> Column:
     """100 × part ÷ whole as decimal(10,2), rounded half away from zero, exactly.
 
     Integer arithmetic gives the hundredths without an intermediate rounding;
-    NULL when either is NULL or ``whole`` is 0.
+    NULL when either is NULL, ``whole`` is 0, or the result needs more than
+    eight integer digits.
     """
     p = part.cast("decimal(38,0)")
     w = whole.cast("decimal(38,0)")
@@ -122,7 +123,9 @@ def rounded_percentage(part: Column, whole: Column) -> Column:
     denominator = w * F.lit(2)
     hundredths = (numerator - numerator % denominator) / denominator
     signed = F.signum(p).cast("decimal(38,0)") * hundredths.cast("decimal(38,0)")
-    value = (signed / F.lit(Decimal(100))).cast("decimal(10,2)")
+    # A percentage too large for decimal(10,2) (a billion-fold overload) is NULL
+    # rather than a failed report.
+    value = (signed / F.lit(Decimal(100))).try_cast("decimal(10,2)")
     return F.when((w != 0) & p.isNotNull(), value)
 
 
@@ -141,9 +144,10 @@ def occupancy_rows(
 ) -> DataFrame:
     """Attaches summaries, hours label and the report-wide percentage; sorts and projects."""
     with_summary = attach_summaries(rows, summaries)
-    total = total_hours(rows if count_segments_once else with_summary)
     beds = beds_column(None if all_units(unit) else int(unit), capacities)
-    pct = rounded_percentage(total, available_hours(beds, period))
+    # One scalar subquery computes the report-wide percentage once.
+    figures = total_hours(rows if count_segments_once else with_summary)
+    pct = figures.select(rounded_percentage(F.col("total_hours"), available_hours(beds, period))).scalar()
     report = with_summary.select("*", hours_label().alias("hours_label"), pct.alias("occupancy_pct"))
     ordered = report.orderBy(F.col("unit_id").asc_nulls_first(), F.col("hours").desc_nulls_last())
     return ordered.select(*REPORT_COLUMNS)

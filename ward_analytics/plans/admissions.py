@@ -154,7 +154,8 @@ def discharge_hour_profile(spark: SparkSession, source: str, period: Period | No
     counts = found.filter(F.col("hour").isNotNull()).groupBy("hour").agg(F.count(F.lit(1)).alias("discharges"))
     hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
     full = hours.join(counts, "hour", "left").select("hour", F.coalesce("discharges", F.lit(0)).alias("discharges"))
-    total = full.agg(F.sum("discharges")).scalar()
+    # The hour table has exactly 24 rows, so a window over all of it is bounded.
+    total = F.sum("discharges").over(Window.partitionBy())
     share = F.when(total > 0, F.col("discharges") / total).otherwise(F.lit(0.0))
     return full.select("hour", F.col("discharges").cast("long").alias("discharges"), share.alias("share"))
 
