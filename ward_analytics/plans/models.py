@@ -311,16 +311,18 @@ def patient_link_keys(t: HospitalTables) -> DataFrame:
     return named.unionByName(unnamed).distinct()
 
 
-def connected_records(keys: DataFrame, max_rounds: int = 30) -> DataFrame:
+def connected_records(keys: DataFrame, safety_rounds: int = 10000) -> DataFrame:
     """Connected components of records linked through shared keys, by min-label propagation.
 
     Each round takes, per key, the smallest label of its records and gives each
     record the smallest label of its keys: two hash aggregates, never a pair
-    list. Rounds stop when no label changes; each round's labels are
-    checkpointed to the shared folder to cut lineage.
+    list. Rounds continue until no label changes (labels only decrease, so this
+    always ends); each round's labels are checkpointed to the shared folder to
+    cut lineage. ``safety_rounds`` only guards against a runaway job: reaching
+    it is an error, never a partial answer.
     """
     labels = keys.select("patient_id").distinct().withColumn("label", F.col("patient_id"))
-    for _ in range(max_rounds):
+    for _ in range(safety_rounds):
         per_key = keys.join(labels, "patient_id").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = keys.join(per_key, "key").groupBy("patient_id").agg(F.min("key_label").alias("new_label"))
         merged = (
@@ -331,8 +333,8 @@ def connected_records(keys: DataFrame, max_rounds: int = 30) -> DataFrame:
         changed = merged.filter(F.col("new") < F.col("label")).limit(1).count()
         labels = merged.select("patient_id", F.col("new").alias("label"))
         if not changed:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"record linkage did not settle within {safety_rounds} rounds")
 
 
 def patient_record_linkage(spark: SparkSession, source: str) -> DataFrame:
