@@ -8,7 +8,8 @@ filter, so stays carried into a period keep their true start.
 Shuffle plan: the ``lead`` window hash-partitions transfers on ``admission_id``;
 the discharge join then reuses that partitioning (only admissions is
 exchanged), and everything downstream keyed by ``admission_id`` stays
-co-partitioned.
+co-partitioned. An admission with an extreme number of entries is split over
+several tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ward_analytics.functions.timeofday import hour_boundaries, instant, ntz_literal
+from ward_analytics.operators.ordering import DEFAULT_HOT_KEY_ROWS, lead_in_order
 from ward_analytics.schema import OPEN_DATE, Period
 
 # The order of one admission's bed entries: day, time as text, room, bed; NULLs first.
@@ -44,13 +46,19 @@ def admission_order() -> Window:
     return Window.partitionBy("admission_id").orderBy(*[F.col(c).asc_nulls_first() for c in TRANSFER_ORDER])
 
 
-def with_next_transfer(transfers: DataFrame) -> DataFrame:
-    """Adds ``next_date`` and ``next_time``: the following entry of the same admission."""
-    w = admission_order()
-    return transfers.select(
-        *[F.col(c) for c in transfers.columns],
-        F.lead("transfer_date").over(w).alias("next_date"),
-        F.lead("transfer_time").over(w).alias("next_time"),
+def with_next_transfer(transfers: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Adds ``next_date`` and ``next_time``: the following entry of the same admission.
+
+    An admission with more than ``hot_key_rows`` entries is split over several
+    tasks (see :mod:`ward_analytics.operators.ordering`).
+    """
+    return lead_in_order(
+        transfers,
+        "admission_id",
+        list(TRANSFER_ORDER),
+        ["transfer_date", "transfer_time"],
+        ["next_date", "next_time"],
+        hot_key_rows=hot_key_rows,
     )
 
 
@@ -74,10 +82,12 @@ def close_segments(with_next: DataFrame, admissions: DataFrame) -> DataFrame:
     )
 
 
-def bed_segments(transfers: DataFrame, admissions: DataFrame) -> DataFrame:
+def bed_segments(
+    transfers: DataFrame, admissions: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS
+) -> DataFrame:
     """One stay per transfers row (per matching admissions row), with its exit day and time."""
     entries = transfers.select("admission_id", *TRANSFER_ORDER)
-    return close_segments(with_next_transfer(entries), admissions)
+    return close_segments(with_next_transfer(entries, hot_key_rows), admissions)
 
 
 def overlapping_segments(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ward_analytics.functions.text import rtrim_spaces
 from ward_analytics.functions.timeofday import date_literal, time_of_day_seconds
 from ward_analytics.operators import admissions as adm
+from ward_analytics.operators.ordering import lead_in_order
 from ward_analytics.operators.segments import open_date
 from ward_analytics.schema import EXTRACT_DAY, Period
 from ward_analytics.sources.tables import HospitalTables
@@ -89,14 +90,15 @@ def readmissions_30d(
     """For each admission discharged in the period, the patient's next admission and whether it
     began within ``window_days`` of the discharge."""
     period = _period(period, Period.of("2024-01-01", "2024-11-30"))
-    stays = stay_days(distinct_admissions(HospitalTables(spark, source).admissions))
-    by_patient = Window.partitionBy("patient_id").orderBy("admit_date", "admission_id")
-    linked = stays.select(
-        "admission_id",
+    stays = stay_days(distinct_admissions(HospitalTables(spark, source).admissions)).select(
+        "admission_id", "patient_id", "admit_date", "admit_day", "discharge_day"
+    )
+    linked = lead_in_order(
+        stays,
         "patient_id",
-        "discharge_day",
-        F.lead("admission_id").over(by_patient).alias("next_admission_id"),
-        F.lead("admit_day").over(by_patient).alias("next_admit_day"),
+        ["admit_date", "admission_id"],
+        ["admission_id", "admit_day"],
+        ["next_admission_id", "next_admit_day"],
     ).filter(F.col("discharge_day").between(date_literal(period.start), date_literal(period.end)))
     days = F.datediff("next_admit_day", "discharge_day")
     return linked.select(

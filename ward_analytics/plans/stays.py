@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ward_analytics.functions.text import display_name
 from ward_analytics.functions.timeofday import date_literal, hour_boundaries, instant, ntz_literal
 from ward_analytics.operators import segments as seg
+from ward_analytics.operators.ordering import lead_in_order
 from ward_analytics.schema import EMERGENCY_UNIT, EXTRACT_DAY, Period
 from ward_analytics.sources.tables import HospitalTables
 
@@ -103,8 +104,8 @@ def unit_transfer_flows(spark: SparkSession, source: str) -> DataFrame:
     """Moves between units, from each bed entry to the admission's next one, with shares."""
     t = HospitalTables(spark, source)
     entries = t.transfers.select("admission_id", *seg.TRANSFER_ORDER)
-    moves = entries.select(
-        "admission_id", "room_id", F.lead("room_id").over(seg.admission_order()).alias("next_room_id")
+    moves = lead_in_order(
+        entries, "admission_id", list(seg.TRANSFER_ORDER), ["room_id"], ["next_room_id"]
     ).filter(F.col("next_room_id").isNotNull())
     units = _room_units(t)
     src = units.select(F.col("room_id").alias("r_from"), F.col("unit_id").alias("from_unit"))
@@ -122,30 +123,28 @@ def unit_transfer_flows(spark: SparkSession, source: str) -> DataFrame:
 
 
 def emergency_wait_hours(spark: SparkSession, source: str, emergency_unit: int = EMERGENCY_UNIT) -> DataFrame:
-    """Hours from entering emergency observation to the first bed in another unit."""
+    """Hours from entering emergency observation to the first bed in another unit.
+
+    The first entry of an admission, and its first entry outside the unit, are
+    minima of (day, time, room, bed) structs: partial-then-final aggregates, so
+    an admission with very many entries is pre-reduced in every task.
+    """
     t = HospitalTables(spark, source)
-    in_er = t.rooms.filter(F.col("unit_id") == F.lit(emergency_unit)).select(
-        "room_id", F.lit(True).alias("in_er")
-    )
-    entries = t.transfers.select("admission_id", *seg.TRANSFER_ORDER)
-    ordered = entries.select(
-        "admission_id",
-        "room_id",
-        seg.instant("transfer_date", "transfer_time").alias("at"),
-        F.row_number().over(seg.admission_order()).alias("pos"),
-    ).join(in_er, "room_id", "left")
+    in_er = t.rooms.filter(F.col("unit_id") == F.lit(emergency_unit)).select("room_id", F.lit(True).alias("in_er"))
+    entries = t.transfers.select("admission_id", *seg.TRANSFER_ORDER).join(in_er, "room_id", "left")
     er = F.coalesce(F.col("in_er"), F.lit(False))
-    waits = ordered.groupBy("admission_id").agg(
-        F.min_by(er, "pos").alias("starts_in_er"),
-        F.min_by("at", "pos").alias("er_entry"),
-        F.min_by("at", F.when(~er, F.col("pos"))).alias("ward_entry"),
-        F.min(F.when(~er, F.col("pos"))).alias("ward_pos"),
+    entry = F.struct(*[F.col(c) for c in seg.TRANSFER_ORDER], er.alias("er"))
+    firsts = entries.groupBy("admission_id").agg(
+        F.min(entry).alias("first"),
+        F.min(F.when(~er, entry)).alias("ward"),
     )
-    return waits.filter(F.col("starts_in_er")).select(
+    er_entry = instant(F.col("first.transfer_date"), F.col("first.transfer_time"))
+    ward_entry = instant(F.col("ward.transfer_date"), F.col("ward.transfer_time"))
+    return firsts.filter(F.col("first.er")).select(
         "admission_id",
-        "er_entry",
-        F.when(F.col("ward_pos").isNotNull(), F.col("ward_entry")).alias("ward_entry"),
-        hour_boundaries("er_entry", "ward_entry").alias("wait_hours"),
+        er_entry.alias("er_entry"),
+        ward_entry.alias("ward_entry"),
+        hour_boundaries(er_entry, ward_entry).alias("wait_hours"),
     )
 
 
@@ -157,18 +156,16 @@ def current_inpatients(spark: SparkSession, source: str, as_of: dt.date = EXTRAC
         .select("admission_id", "patient_id", "admit_date")
         .dropDuplicates(["admission_id"])
     )
-    latest_first = Window.partitionBy("admission_id").orderBy(
-        *[F.col(c).desc_nulls_last() for c in seg.TRANSFER_ORDER]
-    )
+    # The latest entry is the largest (day, time, room, bed) struct; NULL fields
+    # order first, as in the log order. An aggregate, so it pre-reduces per task.
     latest = (
-        t.transfers.select("admission_id", *seg.TRANSFER_ORDER)
-        .withColumn("pos", F.row_number().over(latest_first))
-        .filter(F.col("pos") == 1)
+        t.transfers.groupBy("admission_id")
+        .agg(F.max(F.struct(*[F.col(c) for c in seg.TRANSFER_ORDER])).alias("last"))
         .select(
             "admission_id",
-            "room_id",
-            "bed",
-            instant("transfer_date", "transfer_time").alias("since"),
+            F.col("last.room_id").alias("room_id"),
+            F.col("last.bed").alias("bed"),
+            instant(F.col("last.transfer_date"), F.col("last.transfer_time")).alias("since"),
         )
     )
     names = t.patients.select("patient_id", display_name("surname", "given_name").alias("patient_name"))
