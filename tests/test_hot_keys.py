@@ -31,3 +31,59 @@ def test_segments_with_a_hot_admission(spark, data_dir):
     split = bed_segments(many, admissions, hot_key_rows=500)
     a, b = multiset_diff(spark_rows(split)[1], spark_rows(plain)[1])
     assert not a and not b
+
+
+def test_lead_with_position_over_chunks_matches_window(spark):
+    # Invented rows: one key with most rows, unique order values so places are fixed.
+    rows = [(7, i, f"a{i}") for i in range(300)] + [(8, i, f"b{i}") for i in range(4)] + [(9, 0, "c")]
+    df = spark.createDataFrame(rows, "k long, o long, v string")
+    plain = lead_in_order(df, "k", ["o"], ["v"], ["next_v"], hot_key_rows=None, position="place")
+    split = lead_in_order(df, "k", ["o"], ["v"], ["next_v"], hot_key_rows=20, chunks=6, position="place")
+    a, b = multiset_diff(spark_rows(split)[1], spark_rows(plain)[1])
+    assert not a and not b
+
+
+def _admissions_with_a_hot_patient(spark, data_dir, scratch):
+    import datetime as dt
+
+    base = load_table(spark, f"{data_dir}/odd", "admissions")
+    hot_id = 900000000
+    day = dt.datetime(2023, 1, 1, 8, 0)
+    open_mark = dt.datetime(1753, 1, 1)
+    rows = []
+    # Invented admissions of one patient: chained stays, gaps, long overlapping
+    # stays, open stays, unknown discharges and repeated copies of one id.
+    for i in range(700):
+        start = day + dt.timedelta(days=i // 2)
+        kind = i % 11
+        if kind == 0:
+            end = start + dt.timedelta(days=9)
+        elif kind == 5:
+            end = open_mark
+        elif kind == 7:
+            end = None
+        else:
+            end = start + dt.timedelta(days=i % 3)
+        rows.append((5_000_000 + i, i, hot_id, None, None, None, None, start, end, None, None))
+    rows += [rows[3], rows[3]]
+    # A second wave after a long gap, so the patient has several episodes.
+    for i in range(120):
+        start = day + dt.timedelta(days=800 + 3 * i)
+        rows.append((6_000_000 + i, i, hot_id, None, None, None, None, start, start + dt.timedelta(days=1), None, None))
+    extra = spark.createDataFrame(rows, base.schema)
+    folder = f"{scratch}/hot"
+    base.unionByName(extra).write.parquet(f"{folder}/admissions.parquet")
+    return folder
+
+
+def test_episodes_with_a_hot_patient(spark, data_dir, scratch):
+    from ward_analytics.plans.admissions import stay_episodes
+
+    folder = _admissions_with_a_hot_patient(spark, data_dir, scratch)
+    plain = stay_episodes(spark, folder, hot_key_rows=None)
+    split = stay_episodes(spark, folder, hot_key_rows=50, chunks=9)
+    plain_rows, split_rows = spark_rows(plain)[1], spark_rows(split)[1]
+    a, b = multiset_diff(split_rows, plain_rows)
+    assert not a and not b
+    hot = [r for r in split_rows if r[1] == 900000000]
+    assert len({r[2] for r in hot}) > 1 and max(r[4] for r in hot) > 100

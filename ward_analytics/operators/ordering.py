@@ -9,54 +9,140 @@ spread over many tasks; ``lead`` runs inside each chunk, and the last row of
 each chunk takes the values of the first row of the next chunk of its group.
 Finding hot keys is one partial-then-final count per key; when none exists,
 adaptive execution drops the hot path at run time.
+
+Running aggregates (positions, running maxima, suffix minima) split the same
+way: each chunk computes its part with an ordinary window, and
+``carry_across_chunks`` adds what the chunks before (or after) contribute.
+That carry table has one row per (hot key, chunk), so it is bounded by the
+number of hot keys plus the number of chunks, never by the rows.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Groups larger than this many rows are split across tasks.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 
+CHUNK = "_chunk"
+
+_AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
+_SPANS = {
+    "before": (Window.unboundedPreceding, -1),
+    "after": (1, Window.unboundedFollowing),
+    "all": (Window.unboundedPreceding, Window.unboundedFollowing),
+}
+
+
+@dataclass(frozen=True)
+class Carry:
+    """``agg`` ("max", "min" or "sum") of ``value`` over the chunks ``over`` ("before",
+    "after" or "all") the current chunk of the same key, named ``name``."""
+
+    name: str
+    agg: str
+    value: Column
+    over: str
+
+
+def hot_keys(df: DataFrame, key: str, hot_key_rows: int) -> DataFrame:
+    """The keys holding more than ``hot_key_rows`` rows (one partial count per task, then a final one)."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_key_rows).select(key)
+
+
+def split_hot(
+    df: DataFrame, key: str, hot_key_rows: int, counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(rows of ordinary keys, rows of hot keys).
+
+    Keys are counted in ``counted`` (default ``df``). Any frame with at least as
+    many rows per key will do, such as the raw extract before copies are
+    dropped: the split path is right for every key, so over-counting only
+    sends a borderline key the parallel way, and counting a plain scan avoids
+    recomputing ``df`` just to size its keys."""
+    hot = hot_keys(df if counted is None else counted, key, hot_key_rows)
+    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
+
+
+def range_chunks(df: DataFrame, key: str, order: list[str], chunks: int | None = None) -> DataFrame:
+    """Range-partitions on (key, order) and numbers each partition in ``_chunk``: every key's
+    rows fill consecutive chunks in order, and equal (key, order) values share a chunk."""
+    ranged = df.repartitionByRange(chunks, key, *order) if chunks else df.repartitionByRange(key, *order)
+    return ranged.withColumn(CHUNK, F.spark_partition_id())
+
+
+def chunk_window(key: str, order: list[str]) -> Window:
+    """The ordered window within one chunk of one key."""
+    return Window.partitionBy(key, CHUNK).orderBy(*_orders(order))
+
+
+def carry_across_chunks(chunked: DataFrame, key: str, carries: list[Carry]) -> DataFrame:
+    """One row per (key, chunk) with each carry's aggregate over the other chunks it names.
+
+    Each chunk is reduced to one row first, so the ordered window that follows
+    runs over chunk summaries only."""
+    per_chunk = chunked.groupBy(key, CHUNK).agg(*[_AGGS[c.agg](c.value).alias(c.name) for c in carries])
+    by_chunk = Window.partitionBy(key).orderBy(CHUNK)
+    return per_chunk.select(
+        key,
+        CHUNK,
+        *[_AGGS[c.agg](c.name).over(by_chunk.rowsBetween(*_SPANS[c.over])).alias(c.name) for c in carries],
+    )
+
 
 def _orders(order: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
-def _plain_lead(df: DataFrame, key: str, order: list[str], columns: list[str], names: list[str]) -> DataFrame:
+def _plain_lead(
+    df: DataFrame, key: str, order: list[str], columns: list[str], names: list[str], position: str | None
+) -> DataFrame:
     w = Window.partitionBy(key).orderBy(*_orders(order))
-    return df.select("*", *[F.lead(c).over(w).alias(n) for c, n in zip(columns, names)])
+    extra = [F.row_number().over(w).alias(position)] if position else []
+    return df.select("*", *[F.lead(c).over(w).alias(n) for c, n in zip(columns, names)], *extra)
 
 
 def _split_lead(
-    df: DataFrame, key: str, order: list[str], columns: list[str], names: list[str], chunks: int | None
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    columns: list[str],
+    names: list[str],
+    position: str | None,
+    chunks: int | None,
 ) -> DataFrame:
     base = df.columns
-    ranged = (df.repartitionByRange(chunks, key, *order) if chunks else df.repartitionByRange(key, *order)).withColumn(
-        "_chunk", F.spark_partition_id()
-    )
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*_orders(order))
+    ranged = range_chunks(df, key, order, chunks)
+    in_chunk = chunk_window(key, order)
     inner = ranged.select(
         "*",
         *[F.lead(c).over(in_chunk).alias(f"_in_{n}") for c, n in zip(columns, names)],
         F.lead(F.lit(True)).over(in_chunk).isNull().alias("_chunk_last"),
         F.row_number().over(in_chunk).alias("_chunk_pos"),
     )
-    heads = inner.filter(F.col("_chunk_pos") == 1).select(key, "_chunk", *[F.col(c).alias(f"_head_{c}") for c in columns])
-    by_chunk = Window.partitionBy(key).orderBy("_chunk")
+    heads = inner.filter(F.col("_chunk_pos") == 1).select(key, CHUNK, *[F.col(c).alias(f"_head_{c}") for c in columns])
+    by_chunk = Window.partitionBy(key).orderBy(CHUNK)
     following = heads.select(
         key,
-        "_chunk",
+        CHUNK,
         *[F.lead(f"_head_{c}").over(by_chunk).alias(f"_after_{n}") for c, n in zip(columns, names)],
     )
-    joined = inner.join(following, [key, "_chunk"], "left")
+    joined = inner.join(following, [key, CHUNK], "left")
+    extra = []
+    if position:
+        earlier = carry_across_chunks(ranged, key, [Carry("_earlier", "sum", F.lit(1), "before")])
+        joined = joined.join(earlier, [key, CHUNK], "left")
+        extra = [(F.col("_chunk_pos") + F.coalesce("_earlier", F.lit(0))).alias(position)]
     return joined.select(
         *base,
         *[
             F.when(F.col("_chunk_last"), F.col(f"_after_{n}")).otherwise(F.col(f"_in_{n}")).alias(n)
             for n in names
         ],
+        *extra,
     )
 
 
@@ -68,15 +154,19 @@ def lead_in_order(
     names: list[str],
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     chunks: int | None = None,
+    position: str | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``names``: the ``columns`` of the next row of the same ``key`` in ``order``
-    (ascending, NULLs first), NULL for a group's last row.
+    (ascending, NULLs first), NULL for a group's last row; with ``position``, also the
+    row's 1-based place in its group under that name.
 
-    ``hot_key_rows=None`` always uses the ordinary window.
+    ``hot_key_rows=None`` always uses the ordinary window; ``counted`` is passed to
+    ``split_hot``.
     """
     if hot_key_rows is None:
-        return _plain_lead(df, key, order, columns, names)
-    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_key_rows).select(key)
-    ordinary = _plain_lead(df.join(hot, key, "left_anti"), key, order, columns, names)
-    split = _split_lead(df.join(hot, key, "left_semi"), key, order, columns, names, chunks)
-    return ordinary.unionByName(split)
+        return _plain_lead(df, key, order, columns, names, position)
+    ordinary, hot = split_hot(df, key, hot_key_rows, counted)
+    return _plain_lead(ordinary, key, order, columns, names, position).unionByName(
+        _split_lead(hot, key, order, columns, names, position, chunks)
+    )

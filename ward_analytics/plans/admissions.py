@@ -10,13 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ward_analytics.functions.text import rtrim_spaces
 from ward_analytics.functions.timeofday import date_literal, time_of_day_seconds
 from ward_analytics.operators import admissions as adm
-from ward_analytics.operators.ordering import lead_in_order
+from ward_analytics.operators.ordering import (
+    CHUNK,
+    DEFAULT_HOT_KEY_ROWS,
+    Carry,
+    carry_across_chunks,
+    chunk_window,
+    lead_in_order,
+    range_chunks,
+    split_hot,
+)
 from ward_analytics.operators.segments import open_date
 from ward_analytics.schema import EXTRACT_DAY, Period
 from ward_analytics.sources.tables import HospitalTables
@@ -90,7 +99,8 @@ def readmissions_30d(
     """For each admission discharged in the period, the patient's next admission and whether it
     began within ``window_days`` of the discharge."""
     period = _period(period, Period.of("2024-01-01", "2024-11-30"))
-    stays = stay_days(distinct_admissions(HospitalTables(spark, source).admissions)).select(
+    admissions = HospitalTables(spark, source).admissions
+    stays = stay_days(distinct_admissions(admissions)).select(
         "admission_id", "patient_id", "admit_date", "admit_day", "discharge_day"
     )
     linked = lead_in_order(
@@ -99,6 +109,7 @@ def readmissions_30d(
         ["admit_date", "admission_id"],
         ["admission_id", "admit_day"],
         ["next_admission_id", "next_admit_day"],
+        counted=admissions.select("patient_id"),
     ).filter(F.col("discharge_day").between(date_literal(period.start), date_literal(period.end)))
     days = F.datediff("next_admit_day", "discharge_day")
     return linked.select(
@@ -195,26 +206,49 @@ def open_admissions(spark: SparkSession, source: str, as_of: dt.date | str = EXT
     )
 
 
-def stay_episodes(spark: SparkSession, source: str, gap_days: int = 1, as_of: dt.date = EXTRACT_DAY) -> DataFrame:
+def stay_episodes(
+    spark: SparkSession,
+    source: str,
+    gap_days: int = 1,
+    as_of: dt.date = EXTRACT_DAY,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    chunks: int | None = None,
+) -> DataFrame:
     """Chains each patient's admissions into episodes of continuous care.
 
     An admission joins the current episode when it begins at most ``gap_days``
     after the furthest day reached by the patient's earlier admissions (open
-    stays reach the extract day). A running maximum over one window per
-    patient finds episode starts; no admission pairs are formed.
+    stays reach the extract day). A running maximum over each patient's
+    admissions in order finds episode starts; no admission pairs are formed.
+    Patients with more than ``hot_key_rows`` admissions are cut into ordered
+    chunks over many tasks (``hot_key_rows=None`` keeps one window per patient).
     """
-    stays = stay_days(distinct_admissions(HospitalTables(spark, source).admissions))
+    admissions = HospitalTables(spark, source).admissions
+    stays = stay_days(distinct_admissions(admissions))
     reach = (
         F.when(F.col("discharge_date") == open_date(), date_literal(as_of))
         .when(F.col("discharge_date").isNull(), F.col("admit_day"))
         .otherwise(F.greatest("admit_day", "discharge_day"))
     )
-    order = Window.partitionBy("patient_id").orderBy("admit_day", "admission_id")
+    reached = stays.select("admission_id", "patient_id", "admit_day", reach.alias("reach"))
+    if hot_key_rows is None:
+        return _episodes_by_patient(reached, gap_days)
+    ordinary, hot = split_hot(reached, "patient_id", hot_key_rows, counted=admissions.select("patient_id"))
+    return _episodes_by_patient(ordinary, gap_days).unionByName(_episodes_in_chunks(hot, gap_days, chunks))
+
+
+EPISODE_ORDER = ["admit_day", "admission_id"]
+
+
+def _episode_start(reached_before: Column, gap_days: int) -> Column:
+    return reached_before.isNull() | (F.col("admit_day") > F.date_add(reached_before, gap_days))
+
+
+def _episodes_by_patient(reached: DataFrame, gap_days: int) -> DataFrame:
+    order = Window.partitionBy("patient_id").orderBy(*EPISODE_ORDER)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    marked = stays.select("admission_id", "patient_id", "admit_day", reach.alias("reach")).withColumn(
-        "reached_before", F.max("reach").over(before)
-    )
-    starts = F.col("reached_before").isNull() | (F.col("admit_day") > F.date_add("reached_before", gap_days))
+    marked = reached.withColumn("reached_before", F.max("reach").over(before))
+    starts = _episode_start(F.col("reached_before"), gap_days)
     with_episode = marked.withColumn(
         "episode_id",
         F.last(F.when(starts, F.col("admission_id")), ignorenulls=True).over(
@@ -226,11 +260,66 @@ def stay_episodes(spark: SparkSession, source: str, gap_days: int = 1, as_of: dt
         "admission_id",
         "patient_id",
         "episode_id",
-        F.row_number().over(episode.orderBy("admit_day", "admission_id")).cast("int").alias("episode_seq"),
+        F.row_number().over(episode.orderBy(*EPISODE_ORDER)).cast("int").alias("episode_seq"),
         F.count(F.lit(1)).over(episode).cast("int").alias("episode_size"),
     )
 
 
+def _episodes_in_chunks(reached: DataFrame, gap_days: int, chunks: int | None) -> DataFrame:
+    """Episodes of very large patients from ordered chunks.
+
+    Pass one gives every admission its place in the patient's order and the
+    furthest day reached before it (within its chunk, then from earlier
+    chunks); pass two finds, for every admission, the latest episode start at
+    or before it and the first start after it. Sequence and size follow from
+    those places, so no window ever spans a whole patient or episode.
+    """
+    key = "patient_id"
+    ranged = range_chunks(reached, key, EPISODE_ORDER, chunks)
+    w = chunk_window(key, EPISODE_ORDER)
+    earlier = carry_across_chunks(
+        ranged,
+        key,
+        [
+            Carry("_prev_reach", "max", F.col("reach"), "before"),
+            Carry("_prev_rows", "sum", F.lit(1), "before"),
+            Carry("_rows", "sum", F.lit(1), "all"),
+        ],
+    )
+    placed = (
+        ranged.select(
+            "*",
+            F.max("reach").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_reach"),
+            F.row_number().over(w).alias("_in_pos"),
+        )
+        .join(earlier, [key, CHUNK], "left")
+        .withColumn("_pos", F.col("_in_pos") + F.coalesce("_prev_rows", F.lit(0)))
+    )
+    starts = _episode_start(F.greatest("_in_reach", "_prev_reach"), gap_days)
+    marked = placed.withColumn(
+        "_start", F.when(starts, F.struct(F.col("_pos").alias("pos"), F.col("admission_id").alias("id")))
+    ).withColumn("_start_pos", F.when(starts, F.col("_pos")))
+    around = carry_across_chunks(
+        marked,
+        key,
+        [Carry("_prev_start", "max", F.col("_start"), "before"), Carry("_later_start", "min", F.col("_start_pos"), "after")],
+    )
+    located = marked.select(
+        "*",
+        F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_in_start"),
+        F.min("_start_pos").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_in_next"),
+    ).join(around, [key, CHUNK], "left")
+    start = F.coalesce("_in_start", "_prev_start")
+    following = F.coalesce("_in_next", "_later_start", F.col("_rows") + 1)
+    return located.select(
+        "admission_id",
+        "patient_id",
+        start["id"].alias("episode_id"),
+        (F.col("_pos") - start["pos"] + 1).cast("int").alias("episode_seq"),
+        (following - start["pos"]).cast("int").alias("episode_size"),
+    )
+
+
 def approx_distinct_patients_by_unit_month(spark: SparkSession, source: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct patients admitted per unit (of the admission room) and month.
 

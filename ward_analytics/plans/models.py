@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ward_analytics.functions.timeofday import date_literal
+from ward_analytics.operators.ordering import lead_in_order
 from ward_analytics.plans.admissions import distinct_admissions, stay_days
 from ward_analytics.plans.stays import daily_midnight_census
 from ward_analytics.schema import EXTRACT_DAY
@@ -140,14 +141,18 @@ def readmission_examples(t: HospitalTables, window_days: int = 30) -> DataFrame:
     service, unit and insurer.
     """
     feats = admission_features(t)
-    by_patient = Window.partitionBy("patient_id").orderBy("admit_day", "admission_id")
     summaries = t.summaries.groupBy("admission_id").agg(F.count(F.lit(1)).alias("summaries"))
+    ordered = lead_in_order(
+        feats,
+        "patient_id",
+        ["admit_day", "admission_id"],
+        ["admit_day"],
+        ["next_admit_day"],
+        position="place",
+        counted=t.admissions.select("patient_id"),
+    )
     rows = (
-        feats.select(
-            "*",
-            F.lead("admit_day").over(by_patient).alias("next_admit_day"),
-            (F.row_number().over(by_patient) - 1).alias("prior_admissions"),
-        )
+        ordered.withColumn("prior_admissions", F.col("place") - 1)
         .join(summaries, "admission_id", "left")
         .filter(F.col("discharge_day").isNotNull() & (F.col("los_days") >= 0))
     )
@@ -350,11 +355,10 @@ def patient_record_linkage(spark: SparkSession, source: str) -> DataFrame:
     linked = everyone.join(labels, "patient_id", "left").select(
         "patient_id", F.coalesce("label", "patient_id").alias("person_id")
     )
-    return linked.select(
-        "patient_id",
-        "person_id",
-        F.count(F.lit(1)).over(Window.partitionBy("person_id")).alias("records"),
-    )
+    # A grouped count (pre-reduced in every task) joined back, so one very large
+    # person group never has to sit in a single window task.
+    sizes = linked.groupBy("person_id").agg(F.count(F.lit(1)).alias("records"))
+    return linked.join(sizes, "person_id").select("patient_id", "person_id", "records")
 
 
 def occupancy_forecast_quality(
