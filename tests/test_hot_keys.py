@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import multiset_diff, spark_rows
-from ward_analytics.operators.ordering import lead_in_order
+from ward_analytics.operators.ordering import hot_keys, lead_in_order
 from ward_analytics.operators.segments import bed_segments
 from ward_analytics.sources.tables import load_table
 
@@ -87,3 +87,38 @@ def test_episodes_with_a_hot_patient(spark, data_dir, scratch):
     assert not a and not b
     hot = [r for r in split_rows if r[1] == 900000000]
     assert len({r[2] for r in hot}) > 1 and max(r[4] for r in hot) > 100
+
+
+def test_sampled_count_finds_the_hot_key_of_a_stored_table(spark, scratch):
+    # Invented table: key 3 holds 30000 rows, every other key at most 40.
+    rows = spark.range(30000).select(F.lit(3).cast("long").alias("k")).unionByName(
+        spark.range(20000).select((F.col("id") % 500 + 10).alias("k"))
+    )
+    rows.repartition(6).write.parquet(f"{scratch}/keys.parquet")
+    stored = spark.read.parquet(f"{scratch}/keys.parquet")
+    found = [r.k for r in hot_keys(stored, "k", 12000, sampled=True).collect()]
+    assert found == [3]
+    assert [r.k for r in hot_keys(stored, "k", 12000, sampled=True).collect()] == found
+
+
+def test_segments_with_a_hot_admission_found_on_a_sample(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    transfers = load_table(spark, folder, "transfers")
+    admissions = load_table(spark, folder, "admissions")
+    # Invented: one admission receives 12000 extra bed entries a minute apart.
+    hot = spark.range(12000).select(
+        F.lit(4000000001).cast("long").alias("admission_id"),
+        F.timestamp_add("MINUTE", F.col("id"), F.lit("2023-01-01 00:00:00").cast("timestamp_ntz")).alias(
+            "transfer_date"
+        ),
+        F.lit("08:00:00").alias("transfer_time"),
+        (F.col("id") % 7 + 1).cast("long").alias("room_id"),
+        F.lit("A").alias("bed"),
+    )
+    transfers.unionByName(hot).write.parquet(f"{scratch}/transfers.parquet")
+    stored = spark.read.parquet(f"{scratch}/transfers.parquet")
+    assert [r.admission_id for r in hot_keys(stored, "admission_id", 5000, sampled=True).collect()] == [4000000001]
+    plain = bed_segments(stored, admissions, hot_key_rows=None)
+    split = bed_segments(stored, admissions, hot_key_rows=5000, counted=stored)
+    a, b = multiset_diff(spark_rows(split)[1], spark_rows(plain)[1])
+    assert not a and not b

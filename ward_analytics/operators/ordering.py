@@ -48,9 +48,30 @@ class Carry:
     over: str
 
 
-def hot_keys(df: DataFrame, key: str, hot_key_rows: int) -> DataFrame:
-    """The keys holding more than ``hot_key_rows`` rows (one partial count per task, then a final one)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_key_rows).select(key)
+# A key at the hot threshold is expected to leave this many rows in the sample
+# used to find hot keys in stored tables.
+HOT_KEY_SAMPLE_ROWS = 4000
+HOT_KEY_SAMPLE_SEED = 20240501
+
+
+def hot_keys(df: DataFrame, key: str, hot_key_rows: int, sampled: bool = False) -> DataFrame:
+    """The keys holding more than ``hot_key_rows`` rows (one partial count per task, then a final one).
+
+    With ``sampled``, keys are counted in a fixed-seed Bernoulli sample that a
+    key at the threshold is expected to leave ``HOT_KEY_SAMPLE_ROWS`` rows in,
+    and a key is hot when it leaves more than half that; a key at the
+    threshold then misses by over thirty standard deviations. The sample keeps
+    the count's shuffle to a few thousand rows per hot key instead of one row
+    per key per task. Only frames read straight from storage may be sampled:
+    their rows come in a fixed order, so every evaluation draws the same sample.
+    """
+    fraction = min(1.0, HOT_KEY_SAMPLE_ROWS / hot_key_rows) if sampled else 1.0
+    rows = df.select(key)
+    bar = hot_key_rows
+    if fraction < 1.0:
+        rows = rows.sample(fraction=fraction, seed=HOT_KEY_SAMPLE_SEED)
+        bar = hot_key_rows * fraction / 2
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > bar).select(key)
 
 
 def split_hot(
@@ -58,12 +79,15 @@ def split_hot(
 ) -> tuple[DataFrame, DataFrame]:
     """(rows of ordinary keys, rows of hot keys).
 
-    Keys are counted in ``counted`` (default ``df``). Any frame with at least as
-    many rows per key will do, such as the raw extract before copies are
-    dropped: the split path is right for every key, so over-counting only
-    sends a borderline key the parallel way, and counting a plain scan avoids
-    recomputing ``df`` just to size its keys."""
-    hot = hot_keys(df if counted is None else counted, key, hot_key_rows)
+    Without ``counted``, ``df``'s own keys are counted exactly. ``counted`` is a
+    table scan with at least as many rows per key as ``df`` (such as the
+    stored extract before copies are dropped); its keys are counted on a
+    sample. Either way the split path is right for every key, so counting only
+    decides which keys run in parallel, never what they return."""
+    if counted is None:
+        hot = hot_keys(df, key, hot_key_rows)
+    else:
+        hot = hot_keys(counted, key, hot_key_rows, sampled=True)
     return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
 
 

@@ -46,11 +46,14 @@ def admission_order() -> Window:
     return Window.partitionBy("admission_id").orderBy(*[F.col(c).asc_nulls_first() for c in TRANSFER_ORDER])
 
 
-def with_next_transfer(transfers: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def with_next_transfer(
+    transfers: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS, counted: DataFrame | None = None
+) -> DataFrame:
     """Adds ``next_date`` and ``next_time``: the following entry of the same admission.
 
     An admission with more than ``hot_key_rows`` entries is split over several
-    tasks (see :mod:`ward_analytics.operators.ordering`).
+    tasks (see :mod:`ward_analytics.operators.ordering`); ``counted``, the
+    stored bed-entry table, lets those admissions be found on a sample.
     """
     return lead_in_order(
         transfers,
@@ -59,6 +62,7 @@ def with_next_transfer(transfers: DataFrame, hot_key_rows: int | None = DEFAULT_
         ["transfer_date", "transfer_time"],
         ["next_date", "next_time"],
         hot_key_rows=hot_key_rows,
+        counted=counted,
     )
 
 
@@ -83,11 +87,16 @@ def close_segments(with_next: DataFrame, admissions: DataFrame) -> DataFrame:
 
 
 def bed_segments(
-    transfers: DataFrame, admissions: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS
+    transfers: DataFrame,
+    admissions: DataFrame,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """One stay per transfers row (per matching admissions row), with its exit day and time."""
+    """One stay per transfers row (per matching admissions row), with its exit day and time.
+
+    Pass the stored bed-entry table as ``counted`` when ``transfers`` is read from it."""
     entries = transfers.select("admission_id", *TRANSFER_ORDER)
-    return close_segments(with_next_transfer(entries, hot_key_rows), admissions)
+    return close_segments(with_next_transfer(entries, hot_key_rows, counted), admissions)
 
 
 def overlapping_segments(

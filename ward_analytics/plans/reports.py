@@ -88,7 +88,7 @@ def occupancy_frames(
     null_is_open: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The report's rows before and after the summaries join (unsorted, all working columns)."""
-    segments = bed_segments(tables.transfers, tables.admissions)
+    segments = bed_segments(tables.transfers, tables.admissions, counted=tables.transfers)
     clipped = clipped_segments(segments, period, end_at_midnight=end_at_midnight, null_is_open=null_is_open)
     rows = enrich_segments(
         clipped,

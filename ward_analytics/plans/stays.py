@@ -40,19 +40,19 @@ def load_transfers(spark: SparkSession, source: str) -> DataFrame:
 def bed_segments(spark: SparkSession, source: str) -> DataFrame:
     """Each bed entry with its exit: the admission's next entry, or its discharge."""
     t = HospitalTables(spark, source)
-    return seg.bed_segments(t.transfers, t.admissions)
+    return seg.bed_segments(t.transfers, t.admissions, counted=t.transfers)
 
 
 def clipped_segments(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Stays overlapping the period, clipped to it and measured in hours."""
     t = HospitalTables(spark, source)
-    return seg.clipped_segments(seg.bed_segments(t.transfers, t.admissions), _period(period))
+    return seg.clipped_segments(seg.bed_segments(t.transfers, t.admissions, counted=t.transfers), _period(period))
 
 
 def segment_hours(spark: SparkSession, source: str) -> DataFrame:
     """Every stay of the whole history, unclipped: start and end instants and hours."""
     t = HospitalTables(spark, source)
-    return seg.segment_instants(seg.bed_segments(t.transfers, t.admissions))
+    return seg.segment_instants(seg.bed_segments(t.transfers, t.admissions, counted=t.transfers))
 
 
 def _room_units(t: HospitalTables) -> DataFrame:
@@ -89,7 +89,7 @@ def busiest_rooms_top10(spark: SparkSession, source: str, period: Period | None
 def bed_hours_by_insurer(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Bed hours used in the period per insurer code, the basis for billing bed days."""
     t = HospitalTables(spark, source)
-    clipped = seg.clipped_segments(seg.bed_segments(t.transfers, t.admissions), _period(period))
+    clipped = seg.clipped_segments(seg.bed_segments(t.transfers, t.admissions, counted=t.transfers), _period(period))
     insurer_of = t.admissions.select("admission_id", "insurer_id").dropDuplicates(["admission_id"])
     billed = clipped.join(insurer_of, "admission_id")
     names = t.insurers.select("insurer_id", "insurer_name")
@@ -105,7 +105,7 @@ def unit_transfer_flows(spark: SparkSession, source: str) -> DataFrame:
     t = HospitalTables(spark, source)
     entries = t.transfers.select("admission_id", *seg.TRANSFER_ORDER)
     moves = lead_in_order(
-        entries, "admission_id", list(seg.TRANSFER_ORDER), ["room_id"], ["next_room_id"]
+        entries, "admission_id", list(seg.TRANSFER_ORDER), ["room_id"], ["next_room_id"], counted=t.transfers
     ).filter(F.col("next_room_id").isNotNull())
     units = _room_units(t)
     src = units.select(F.col("room_id").alias("r_from"), F.col("unit_id").alias("from_unit"))
@@ -206,7 +206,7 @@ def daily_midnight_census(
     """
     period = Period.of(first_day, last_day)
     t = HospitalTables(spark, source)
-    stays = seg.segment_instants(seg.bed_segments(t.transfers, t.admissions)).filter(
+    stays = seg.segment_instants(seg.bed_segments(t.transfers, t.admissions, counted=t.transfers)).filter(
         F.col("start_ts").isNotNull() & (F.col("is_open") | F.col("end_ts").isNotNull())
     )
     first_midnight = F.when(
@@ -258,7 +258,7 @@ def approx_segment_hours_quantiles(spark: SparkSession, source: str, accuracy: i
     its values gathered in one place; the rank error is at most 1/accuracy.
     """
     t = HospitalTables(spark, source)
-    stays = seg.segment_instants(seg.bed_segments(t.transfers, t.admissions)).filter(F.col("hours").isNotNull())
+    stays = seg.segment_instants(seg.bed_segments(t.transfers, t.admissions, counted=t.transfers)).filter(F.col("hours").isNotNull())
     return (
         stays.join(_room_units(t), "room_id", "left")
         .groupBy("unit_id")

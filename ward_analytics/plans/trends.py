@@ -170,5 +170,5 @@ def occupancy_by_unit_monthly(
 ) -> DataFrame:
     """Occupancy per unit for every calendar month of the range, each month on its own."""
     t = HospitalTables(spark, source)
-    segments = bed_segments(t.transfers, t.admissions)
+    segments = bed_segments(t.transfers, t.admissions, counted=t.transfers)
     return occupancy_for_segments(segments, t, month_range(first_month, last_month), capacities)
