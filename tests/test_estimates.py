@@ -150,5 +150,21 @@ def test_patient_record_linkage_groups_variants(spark, scratch):
     ]
     spark.createDataFrame(patients, SCHEMAS["patients"]).write.parquet(f"{scratch}/patients.parquet")
     spark.createDataFrame(admissions_rows, SCHEMAS["admissions"]).write.parquet(f"{scratch}/admissions.parquet")
+    expected = {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 2), 6: (5, 2), 7: (7, 1)}
     got = {r.patient_id: (r.person_id, r.records) for r in models.patient_record_linkage(spark, scratch).collect()}
-    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 2), 6: (5, 2), 7: (7, 1)}
+    assert got == expected
+    # The same groups when every key shared by more than two records takes the broadcast path.
+    crowded = models.patient_record_linkage(spark, scratch, hot_key_rows=2)
+    assert {r.patient_id: (r.person_id, r.records) for r in crowded.collect()} == expected
+
+
+def test_record_components_with_crowded_keys_match_plain_rounds(spark):
+    # Invented keys: a chain 1-2-...-40 through pair keys, one key shared by
+    # records 100-199, and a bridge from that crowd into the chain.
+    pairs = [(i, f"p{i}") for i in range(1, 40)] + [(i + 1, f"p{i}") for i in range(1, 40)]
+    crowd = [(i, "common") for i in range(100, 200)] + [(150, "bridge"), (40, "bridge"), (300, "alone")]
+    keys = spark.createDataFrame(pairs + crowd, "patient_id long, key string")
+    plain = {r.patient_id: r.label for r in models.connected_records(keys, hot_key_rows=None).collect()}
+    split = {r.patient_id: r.label for r in models.connected_records(keys, hot_key_rows=10).collect()}
+    assert split == plain
+    assert set(plain.values()) == {1, 300}

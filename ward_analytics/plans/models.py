@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ward_analytics.functions.timeofday import date_literal
-from ward_analytics.operators.ordering import lead_in_order
+from ward_analytics.operators.ordering import DEFAULT_HOT_KEY_ROWS, hot_keys, lead_in_order
 from ward_analytics.plans.admissions import distinct_admissions, stay_days
 from ward_analytics.plans.stays import daily_midnight_census
 from ward_analytics.schema import EXTRACT_DAY
@@ -316,20 +316,38 @@ def patient_link_keys(t: HospitalTables) -> DataFrame:
     return named.unionByName(unnamed).distinct()
 
 
-def connected_records(keys: DataFrame, safety_rounds: int = 10000) -> DataFrame:
+def connected_records(
+    keys: DataFrame, safety_rounds: int = 10000, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS
+) -> DataFrame:
     """Connected components of records linked through shared keys, by min-label propagation.
 
     Each round takes, per key, the smallest label of its records and gives each
     record the smallest label of its keys: two hash aggregates, never a pair
     list. Rounds continue until no label changes (labels only decrease, so this
-    always ends); each round's labels are checkpointed to the shared folder to
-    cut lineage. ``safety_rounds`` only guards against a runaway job: reaching
-    it is an error, never a partial answer.
+    always ends); the keys and each round's labels are checkpointed to the
+    shared folder to cut lineage. ``safety_rounds`` only guards against a
+    runaway job: reaching it is an error, never a partial answer.
+
+    A key shared by more than ``hot_key_rows`` records (a common name, a
+    placeholder) would send all its records to one task when its label is
+    joined back. Such keys are found once; their records take their labels
+    from a broadcast of the hot keys' labels, whose size is bounded by the
+    number of key rows divided by ``hot_key_rows``.
     """
+    keys = keys.checkpoint(eager=True)
+    hot = None
+    if hot_key_rows is not None:
+        hot = F.broadcast(hot_keys(keys, "key", hot_key_rows).checkpoint(eager=True))
+        ordinary, crowded = keys.join(hot, "key", "left_anti"), keys.join(hot, "key", "left_semi")
     labels = keys.select("patient_id").distinct().withColumn("label", F.col("patient_id"))
     for _ in range(safety_rounds):
         per_key = keys.join(labels, "patient_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = keys.join(per_key, "key").groupBy("patient_id").agg(F.min("key_label").alias("new_label"))
+        if hot is None:
+            reached = keys.join(per_key, "key")
+        else:
+            hot_labels = F.broadcast(per_key.join(hot, "key", "left_semi"))
+            reached = ordinary.join(per_key, "key").unionByName(crowded.join(hot_labels, "key"))
+        proposed = reached.groupBy("patient_id").agg(F.min("key_label").alias("new_label"))
         merged = (
             labels.join(proposed, "patient_id", "left")
             .select("patient_id", "label", F.least("label", F.coalesce("new_label", "label")).alias("new"))
@@ -342,7 +360,9 @@ def connected_records(keys: DataFrame, safety_rounds: int = 10000) -> DataFrame:
     raise RuntimeError(f"record linkage did not settle within {safety_rounds} rounds")
 
 
-def patient_record_linkage(spark: SparkSession, source: str) -> DataFrame:
+def patient_record_linkage(
+    spark: SparkSession, source: str, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS
+) -> DataFrame:
     """Groups patient records registered more than once for one person, transitively.
 
     One row per patient record: ``person_id`` (the smallest patient_id of its
@@ -350,7 +370,7 @@ def patient_record_linkage(spark: SparkSession, source: str) -> DataFrame:
     a group of one.
     """
     t = HospitalTables(spark, source)
-    labels = connected_records(patient_link_keys(t))
+    labels = connected_records(patient_link_keys(t), hot_key_rows=hot_key_rows)
     everyone = t.patients.select("patient_id").distinct()
     linked = everyone.join(labels, "patient_id", "left").select(
         "patient_id", F.coalesce("label", "patient_id").alias("person_id")
