@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import multiset_diff, spark_rows
 from ward_analytics.plans import quality, reports
 from ward_analytics.schema import SCHEMAS
-from ward_analytics.sources import export_report, load_table
+from ward_analytics.sources import export_report, load_table, store_extract
 
 
 def test_missing_column_is_an_error(spark, scratch):
@@ -61,3 +61,21 @@ def test_occupancy_report_plan_has_no_python_and_no_global_window(spark, data_di
     # The only window is the per-admission lead; no window without partition keys.
     assert "windowspecdefinition(admission_id" in text
     assert "windowspecdefinition(specifiedwindowframe" not in text
+
+
+def test_bucketed_extract_gives_the_same_answers_without_shuffling_the_bed_log(spark, data_dir, scratch):
+    import os
+
+    from ward_analytics.plans import stays
+
+    folder = f"{data_dir}/sf0.001"
+    name = f"ward_bucketed_{os.path.basename(scratch).replace('-', '_')}"
+    db = store_extract(spark, folder, name, buckets=4, location=f"{scratch}/{name}")
+    for query in (stays.bed_segments, reports.occupancy_report, reports.admissions_by_insurer):
+        a, b = multiset_diff(spark_rows(query(spark, db))[1], spark_rows(query(spark, folder))[1])
+        assert not a and not b
+    segments = stays.bed_segments(spark, db)
+    segments.collect()
+    final = _plan(segments).split("Initial Plan")[0]
+    assert "Bucketed: true" in final
+    assert "hashpartitioning(admission_id" not in final

@@ -78,3 +78,39 @@ def export_report(
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)
+
+
+# Tables keyed by admission. Stored bucketed on ``admission_id`` with one bucket
+# count, they are read back already hash-partitioned on it.
+ADMISSION_KEYED = ("admissions", "transfers", "summaries")
+
+
+def store_extract(
+    spark: SparkSession,
+    source: str,
+    database: str,
+    buckets: int | None = None,
+    location: str | None = None,
+    mode: str = "errorifexists",
+) -> str:
+    """Store the nine tables of ``source`` as Parquet tables of catalog ``database``.
+
+    Admissions, transfers and summaries are bucketed by ``admission_id`` into
+    ``buckets`` buckets (default: the session's shuffle partitions). Queries
+    given the database name then run the per-admission window over the bed log
+    and the joins between these tables on co-located buckets, without
+    shuffling the largest tables. ``location`` places a new database's files
+    (default: the warehouse). Returns the database name, ready as a source.
+    """
+    from ward_analytics.schema import SCHEMAS
+    from ward_analytics.sources.tables import load_table
+
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    for name in SCHEMAS:
+        writer = load_table(spark, source, name).write.mode(mode).format("parquet")
+        if name in ADMISSION_KEYED:
+            writer = writer.bucketBy(buckets, "admission_id").sortBy("admission_id")
+        writer.saveAsTable(f"`{database}`.`{name}`")
+    return database
