@@ -7,8 +7,8 @@ share of all rows would then be sorted and scanned by one task. Groups above
 range-partitioned on (key, order), so one hot group is cut into ordered chunks
 spread over many tasks; ``lead`` runs inside each chunk, and the last row of
 each chunk takes the values of the first row of the next chunk of its group.
-Finding hot keys is one partial-then-final count per key; when none exists,
-adaptive execution drops the hot path at run time.
+Finding hot keys is one partial-then-final count per key (on a sample of
+stored tables); when none exists the plan is the ordinary window alone.
 
 Running aggregates (positions, running maxima, suffix minima) split the same
 way: each chunk computes its part with an ordinary window, and
@@ -76,26 +76,44 @@ def hot_keys(df: DataFrame, key: str, hot_key_rows: int, sampled: bool = False)
 
 def split_hot(
     df: DataFrame, key: str, hot_key_rows: int, counted: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """(rows of ordinary keys, rows of hot keys).
+) -> tuple[DataFrame, DataFrame | None]:
+    """(rows of ordinary keys, rows of hot keys, or None when no key is hot).
 
     Without ``counted``, ``df``'s own keys are counted exactly. ``counted`` is a
     table scan with at least as many rows per key as ``df`` (such as the
     stored extract before copies are dropped); its keys are counted on a
     sample. Either way the split path is right for every key, so counting only
-    decides which keys run in parallel, never what they return."""
+    decides which keys run in parallel, never what they return.
+
+    The hot keys are fetched once (at most the counted rows divided by
+    ``hot_key_rows`` of them), so both sides of the split see the same set and
+    a query without hot keys keeps its plain plan.
+    """
     if counted is None:
         hot = hot_keys(df, key, hot_key_rows)
     else:
         hot = hot_keys(counted, key, hot_key_rows, sampled=True)
-    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
+    found = [r[0] for r in hot.collect()]
+    if not found:
+        return df, None
+    listed = F.broadcast(df.sparkSession.createDataFrame([(k,) for k in found], df.select(key).schema))
+    return df.join(listed, key, "left_anti"), df.join(listed, key, "left_semi")
 
 
 def range_chunks(df: DataFrame, key: str, order: list[str], chunks: int | None = None) -> DataFrame:
     """Range-partitions on (key, order) and numbers each partition in ``_chunk``: every key's
-    rows fill consecutive chunks in order, and equal (key, order) values share a chunk."""
+    rows fill consecutive chunks in order, and equal (key, order) values share a chunk.
+
+    The numbered rows are checkpointed to the shared checkpoint folder. Range
+    bounds come from a sample drawn anew by each evaluation of a range
+    exchange, so the rows and the per-chunk summaries built from them must read
+    one stored copy for their chunk numbers to agree.
+    """
+    from ward_analytics.sources.storage import work_dir
+
+    work_dir(df.sparkSession)
     ranged = df.repartitionByRange(chunks, key, *order) if chunks else df.repartitionByRange(key, *order)
-    return ranged.withColumn(CHUNK, F.spark_partition_id())
+    return ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def chunk_window(key: str, order: list[str]) -> Window:
@@ -191,6 +209,8 @@ def lead_in_order(
     if hot_key_rows is None:
         return _plain_lead(df, key, order, columns, names, position)
     ordinary, hot = split_hot(df, key, hot_key_rows, counted)
+    if hot is None:
+        return _plain_lead(df, key, order, columns, names, position)
     return _plain_lead(ordinary, key, order, columns, names, position).unionByName(
         _split_lead(hot, key, order, columns, names, position, chunks)
     )

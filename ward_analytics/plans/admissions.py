@@ -234,6 +234,8 @@ def stay_episodes(
     if hot_key_rows is None:
         return _episodes_by_patient(reached, gap_days)
     ordinary, hot = split_hot(reached, "patient_id", hot_key_rows, counted=admissions.select("patient_id"))
+    if hot is None:
+        return _episodes_by_patient(reached, gap_days)
     return _episodes_by_patient(ordinary, gap_days).unionByName(_episodes_in_chunks(hot, gap_days, chunks))
 
 
