@@ -122,3 +122,18 @@ def test_segments_with_a_hot_admission_found_on_a_sample(spark, data_dir, scratc
     split = bed_segments(stored, admissions, hot_key_rows=5000, counted=stored)
     a, b = multiset_diff(spark_rows(split)[1], spark_rows(plain)[1])
     assert not a and not b
+
+
+def test_chunk_numbers_agree_when_range_bounds_come_from_a_sample(spark):
+    # Invented rows: one key with enough rows that range bounds are sampled, and
+    # extra columns that the per-chunk summaries do not read.
+    rows = spark.range(20000).select(
+        F.lit(7).cast("long").alias("k"),
+        ((F.col("id") * 7919) % 20000).alias("o"),
+        F.concat(F.lit("v"), F.col("id").cast("string")).alias("v"),
+        (F.col("id") % 13).alias("extra"),
+    ).repartition(4)
+    plain = lead_in_order(rows, "k", ["o"], ["v"], ["next_v"], hot_key_rows=None, position="place")
+    split = lead_in_order(rows, "k", ["o"], ["v"], ["next_v"], hot_key_rows=1000, chunks=8, position="place")
+    a, b = multiset_diff(spark_rows(split)[1], spark_rows(plain)[1])
+    assert not a and not b
