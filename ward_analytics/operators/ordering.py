@@ -62,8 +62,9 @@ def hot_keys(df: DataFrame, key: str, hot_key_rows: int, sampled: bool = False)
     and a key is hot when it leaves more than half that; a key at the
     threshold then misses by over thirty standard deviations. The sample keeps
     the count's shuffle to a few thousand rows per hot key instead of one row
-    per key per task. Only frames read straight from storage may be sampled:
-    their rows come in a fixed order, so every evaluation draws the same sample.
+    per key per task. Sample only a frame whose rows are cheap to read, such as
+    a table scan; ``split_hot`` fetches the result once, so both sides of a
+    split always see the same keys.
     """
     fraction = min(1.0, HOT_KEY_SAMPLE_ROWS / hot_key_rows) if sampled else 1.0
     rows = df.select(key)
