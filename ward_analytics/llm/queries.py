@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ward_analytics.llm.chosen_path import similar_groups
+from ward_analytics.llm.context_mixing import score_texts
 from ward_analytics.llm.line_winnowing import drop_repeated_lines
 from ward_analytics.llm.page_text import extract_text
 from ward_analytics.llm.piece_viterbi import PieceModel, encode_pieces, model_path
@@ -60,3 +62,14 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     return encode_pieces(read(spark, folder, "documents"), PieceModel.load(model_path()))
+
+
+def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; one in ten is held out to measure the model."""
+    scores = score_texts(read(spark, folder, "documents"), ~held_out(10))
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar texts that each document belongs to, and its number of links."""
+    return similar_groups(read(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
