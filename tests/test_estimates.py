@@ -130,32 +130,25 @@ def test_occupancy_forecast_covers_every_unit_and_day(spark, data_dir):
     assert forecast.filter(F.col("forecast_census") < 0).count() == 0
 
 
-def test_patient_record_linkage_groups_variants(spark, scratch):
-    # Invented patients: 1-3 are one person spelled three ways, 4 is someone else,
-    # 5 and 6 have no given name and share surname and insurer.
-    patients = [
-        (1, "Núñez", "Ana"),
-        (2, "  NUÑEZ ", "ana "),
-        (3, "nunez", "Ána"),
-        (4, "Núñez", "Eva"),
-        (5, "Paz", None),
-        (6, " paz", None),
-        (7, "Paz", None),
+def test_occupancy_forecast_beats_repeating_the_last_day(spark, data_dir):
+    row = models.occupancy_forecast_quality(spark, f"{data_dir}/sf0.01").first()
+    assert row.points > 0 and row.mae < row.naive_mae
+
+
+def test_patient_record_linkage_follows_documents(spark, scratch):
+    # Invented patients and documents: 1-3 are one person, linked through two documents;
+    # 4 is a newborn under the number of 1; 5 and 6 share only a filler; 7 has no document.
+    born, later = dt.datetime(1980, 5, 1), dt.datetime(2024, 1, 1)
+    documents = [
+        (1, "national", "12.345.678", born), (2, "national", " 12345678 ", born), (2, "passport", "QX12", born), (3, "passport", "qx-12", born),
+        (4, "national", "12345678", later), (5, "national", "99999999", born), (6, "national", "99999999", born), (6, "national", None, born),
     ]
-    admissions_rows = [
-        (10, 1, 1, 7, 1, 1, 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), "10:00:00", "X"),
-        (11, 1, 5, 7, 1, 1, 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), "10:00:00", "X"),
-        (12, 1, 6, 7, 1, 1, 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), "10:00:00", "X"),
-        (13, 1, 7, 8, 1, 1, 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), "10:00:00", "X"),
-    ]
-    spark.createDataFrame(patients, SCHEMAS["patients"]).write.parquet(f"{scratch}/patients.parquet")
-    spark.createDataFrame(admissions_rows, SCHEMAS["admissions"]).write.parquet(f"{scratch}/admissions.parquet")
-    expected = {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 2), 6: (5, 2), 7: (7, 1)}
-    got = {r.patient_id: (r.person_id, r.records) for r in models.patient_record_linkage(spark, scratch).collect()}
-    assert got == expected
-    # The same groups when every key shared by more than two records takes the broadcast path.
-    crowded = models.patient_record_linkage(spark, scratch, hot_key_rows=2)
-    assert {r.patient_id: (r.person_id, r.records) for r in crowded.collect()} == expected
+    spark.createDataFrame([(i, "Paz", "Ana") for i in range(1, 8)], SCHEMAS["patients"]).write.parquet(f"{scratch}/patients.parquet")
+    spark.createDataFrame(documents, SCHEMAS["patient_documents"]).write.parquet(f"{scratch}/patient_documents.parquet")
+    expected = {1: (1, 3), 2: (1, 3), 3: (1, 3), **{i: (i, 1) for i in (4, 5, 6, 7)}}
+    for hot_key_rows in (1000, 1):
+        got = models.patient_record_linkage(spark, scratch, hot_key_rows=hot_key_rows).collect()
+        assert {r.patient_id: (r.person_id, r.records) for r in got} == expected
 
 
 def test_record_components_with_crowded_keys_match_plain_rounds(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def test_hours_ignore_session_time_zone(spark):
 
 
 @settings(max_examples=30, deadline=None)
-@given(st.lists(st.tuples(st.integers(-10**9, 10**9), st.integers(0, 10**7)), min_size=1, max_size=20))
+@given(st.lists(st.tuples(st.integers(-999_999, 999_999), st.integers(0, 10**7)), min_size=1, max_size=20))
 def test_percentage_rounds_half_away_from_zero(spark, pairs):
     df = spark.createDataFrame(pairs, "p long, w long")
     got = [r.x for r in df.select(rounded_percentage(F.col("p"), F.col("w")).alias("x")).collect()]
@@ -79,12 +80,22 @@ def test_percentage_rounds_half_away_from_zero(spark, pairs):
             return None
         exact = Decimal(p) * 100 / Decimal(w)
         value = abs(exact).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-        value = -value if exact < 0 else value
-        return value if abs(value) < Decimal("1e8") else None
+        return -value if exact < 0 else value
 
     assert got == [expected(p, w) for p, w in pairs]
 
 
+def test_percentage_that_does_not_fit_is_an_error(spark):
+    df = spark.createDataFrame([(10**9, 1)], "p long, w long")
+    with pytest.raises(Exception, match="does not fit"):
+        df.select(rounded_percentage(F.col("p"), F.col("w"))).collect()
+
+
+def test_time_followed_by_a_line_break_is_not_well_formed(spark):
+    df = spark.createDataFrame([("08:00:00",), ("08:00:00\n",)], "t string")
+    assert [r.w for r in df.select(is_well_formed_time("t").alias("w")).collect()] == [True, False]
+
+
 def test_display_name_trims_spaces_only(spark):
     # Invented names.
     rows = [("  Alfa ", " Ana  "), ("Beta", None), ("  ", "Ana"), ("Gómez  Paz", "\tLía")]

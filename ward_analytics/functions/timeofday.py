@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 # A valid time of day as the extract writes it: hours 0-23 with one or two digits,
 # then two-digit minutes and seconds.
-TIME_TEXT = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_TEXT = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # The strict form: zero-padded HH:mm:ss with hours 00-23 and minutes, seconds 00-59.
-WELL_FORMED_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+WELL_FORMED_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:

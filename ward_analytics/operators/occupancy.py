@@ -114,8 +114,8 @@ def rounded_percentage(part: Column, whole: Column) -> Column:
     """100 × part ÷ whole as decimal(10,2), rounded half away from zero, exactly.
 
     Integer arithmetic gives the hundredths without an intermediate rounding;
-    NULL when either is NULL, ``whole`` is 0, or the result needs more than
-    eight integer digits.
+    NULL when either is NULL or ``whole`` is 0. A result of more than eight
+    integer digits is an error, never a missing figure.
     """
     p = part.cast("decimal(38,0)")
     w = whole.cast("decimal(38,0)")
@@ -123,10 +123,9 @@ def rounded_percentage(part: Column, whole: Column) -> Column:
     denominator = w * F.lit(2)
     hundredths = (numerator - numerator % denominator) / denominator
     signed = F.signum(p).cast("decimal(38,0)") * hundredths.cast("decimal(38,0)")
-    # A percentage too large for decimal(10,2) (a billion-fold overload) is NULL
-    # rather than a failed report.
-    value = (signed / F.lit(Decimal(100))).try_cast("decimal(10,2)")
-    return F.when((w != 0) & p.isNotNull(), value)
+    value = (signed / F.lit(Decimal(100))).cast("decimal(10,2)")
+    fits = F.abs(signed) < F.lit(10**10)
+    return F.when((w != 0) & p.isNotNull(), F.when(fits, value).otherwise(F.raise_error(F.lit("occupancy percentage does not fit decimal(10,2)"))))
 
 
 def available_hours(beds: Column, period: Period) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ward_analytics.functions.text import rtrim_spaces
-from ward_analytics.functions.timeofday import date_literal, time_of_day_seconds
+from ward_analytics.functions.timeofday import date_literal, ntz_literal, time_of_day_seconds
 from ward_analytics.operators import admissions as adm
 from ward_analytics.operators.ordering import (
     CHUNK,
@@ -60,11 +60,18 @@ def length_of_stay(spark: SparkSession, source: str) -> DataFrame:
     return stay_days(distinct_admissions(admissions)).select("admission_id", "admit_day", "discharge_day", "los_days")
 
 
+def discharged_in(admissions: DataFrame, period: Period) -> DataFrame:
+    """Admissions discharged in the period, by comparing the stored date, so the scan can skip
+    the others. Copies are equal in all columns, so they can be dropped afterwards."""
+    after = period.end + dt.timedelta(days=1)
+    return admissions.filter((F.col("discharge_date") >= ntz_literal(period.start)) & (F.col("discharge_date") < ntz_literal(after)))
+
+
 def average_length_of_stay_by_service(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Mean and longest stay per admitting service for admissions discharged in the period."""
     period = _period(period, DISCHARGE_YEAR)
     t = HospitalTables(spark, source)
-    stays = stay_days(distinct_admissions(t.admissions)).filter(
+    stays = stay_days(distinct_admissions(discharged_in(t.admissions, period))).filter(
         F.col("discharge_day").between(date_literal(period.start), date_literal(period.end))
         & (F.col("los_days") >= 0)
     )
@@ -156,7 +163,7 @@ def diagnosis_counts(spark: SparkSession, source: str, period: Period | None = N
 def discharge_hour_profile(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """Discharges per hour of the day (all 24 hours present) and their shares."""
     period = _period(period, DISCHARGE_YEAR)
-    admissions = distinct_admissions(HospitalTables(spark, source).admissions)
+    admissions = distinct_admissions(discharged_in(HospitalTables(spark, source).admissions, period))
     day = F.to_date("discharge_date")
     found = admissions.filter(
         F.col("discharge_date").isNotNull()

@@ -80,7 +80,9 @@ class GroupMedianModel:
                 F.count(F.lit(1)).alias("support"),
                 F.percentile_approx(self.label, 0.5, 10000).cast("double").alias("median"),
             )
-            self.tables.append((keys, agg.filter(F.col("support") >= self.min_support).drop("support")))
+            # The overall median is the last resort, however few rows there are.
+            least = self.min_support if keys else 1
+            self.tables.append((keys, agg.filter(F.col("support") >= least).drop("support")))
         return self
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
@@ -251,69 +253,43 @@ def occupancy_forecast(
     history_from: str = "2024-07-01",
     history_to: str = "2024-12-31",
     horizon_days: int = 28,
-    weeks: int = 8,
+    weeks: int = 4,
 ) -> DataFrame:
     """Daily bed census per unit for the ``horizon_days`` after the history.
 
-    Level plus weekday profile: the forecast for a day is the unit's mean
-    census over the last week of history, adjusted by how that weekday
-    differed from the unit's mean over the last ``weeks`` weeks (days without
-    patients count as 0). The history is the midnight census of the stays,
-    one distributed sweep; each unit's series has one row per day.
+    Each unit's forecast is its mean midnight census over the last ``weeks``
+    weeks of history, or over the whole history if it is shorter; days without
+    patients count as 0. Rooms without a unit are one unit of their own.
     """
-    census = daily_midnight_census(spark, source, history_from, history_to)
     last = dt.date.fromisoformat(history_to)
-    first_used = last - dt.timedelta(days=7 * weeks - 1)
-    last_week = last - dt.timedelta(days=6)
-    units = census.select("unit_id").distinct()
-    days = units.select("unit_id", F.explode(F.sequence(date_literal(first_used), date_literal(last))).alias("day"))
-    dense = days.join(census, ["unit_id", "day"], "left").select(
-        "unit_id", "day", F.coalesce("census", F.lit(0)).alias("census")
-    )
-    levels = dense.groupBy("unit_id").agg(
-        F.avg("census").alias("overall"),
-        F.avg(F.when(F.col("day") >= date_literal(last_week), F.col("census"))).alias("level"),
-    )
-    profile = dense.groupBy("unit_id", F.dayofweek("day").alias("weekday")).agg(F.avg("census").alias("by_weekday"))
-    horizon = units.select(
-        "unit_id",
-        F.explode(
-            F.sequence(date_literal(last + dt.timedelta(days=1)), date_literal(last + dt.timedelta(days=horizon_days)))
-        ).alias("day"),
-    ).withColumn("weekday", F.dayofweek("day"))
-    forecast = F.greatest(F.col("level") + F.col("by_weekday") - F.col("overall"), F.lit(0.0))
-    return (
-        horizon.join(profile, ["unit_id", "weekday"], "left")
-        .join(levels, "unit_id", "left")
-        .select("unit_id", "day", F.coalesce(forecast, F.lit(0.0)).alias("forecast_census"))
-    )
+    first = max(dt.date.fromisoformat(history_from), last - dt.timedelta(days=7 * weeks - 1))
+    census = daily_midnight_census(spark, source, first.isoformat(), history_to)
+    return census_forecast(census, first, last, horizon_days)
 
 
-def _fold(text) -> F.Column:
-    """Lower case, accents folded to plain letters, outer spaces removed, inner runs made one."""
-    folded = F.translate(F.lower(text), "áéíóúüñàèìòùâêîôûäëïö", "aeiouunaeiouaeiouaeio")
-    return F.regexp_replace(F.trim(folded), " {2,}", " ")
+def census_forecast(census: DataFrame, first: dt.date, last: dt.date, horizon_days: int) -> DataFrame:
+    """The mean of ``census`` from ``first`` to ``last`` for each unit and following day."""
+    used = census.filter(F.col("day").between(date_literal(first), date_literal(last)))
+    horizon = F.sequence(date_literal(last + dt.timedelta(days=1)), date_literal(last + dt.timedelta(days=horizon_days)))
+    level = used.groupBy("unit_id").agg((F.sum("census") / ((last - first).days + 1)).alias("forecast_census"))
+    return level.select("unit_id", F.explode(horizon).alias("day"), "forecast_census")
 
 
 def patient_link_keys(t: HospitalTables) -> DataFrame:
     """(patient_id, key) pairs; records sharing any key belong to one person.
 
-    * ``name``: the full name, case and accents folded and spaces normalised,
-      when the given name is known;
-    * ``unnamed``: for records without a given name, the folded surname and an
-      insurer the patient was admitted under.
+    A key is an identity document with its birth date, the number without dots,
+    dashes and blanks. The birth date keeps apart newborns registered under a
+    parent's number. Fillers (one repeated character, ``S/N``) and documents
+    without a number or birth date identify nobody.
     """
-    p = t.patients.select("patient_id", _fold(F.col("surname")).alias("s"), _fold(F.col("given_name")).alias("g"))
-    named = p.filter(F.col("g").isNotNull()).select(
-        "patient_id", F.concat_ws("|", F.lit("name"), "s", "g").alias("key")
-    )
-    insurers = t.admissions.select("patient_id", "insurer_id").filter(F.col("insurer_id").isNotNull()).distinct()
-    unnamed = (
-        p.filter(F.col("g").isNull())
-        .join(insurers, "patient_id")
-        .select("patient_id", F.concat_ws("|", F.lit("unnamed"), "s", F.col("insurer_id").cast("string")).alias("key"))
+    number = F.upper(F.regexp_replace("document_no", "[^0-9A-Za-z]", ""))
+    return (
+        t.patient_documents.select("patient_id", "document_type", number.alias("number"), F.to_date("birth_date").alias("born"))
+        .filter("born is not null and number != 'SN' and not number rlike '^(.?)\\\\1*$'")
+        .select("patient_id", F.concat_ws("|", "document_type", "number", "born").alias("key"))
+        .distinct()
     )
-    return named.unionByName(unnamed).distinct()
 
 
 def connected_records(
@@ -382,28 +358,30 @@ def patient_record_linkage(
 
 
 def occupancy_forecast_quality(
-    spark: SparkSession, source: str, history_to: str = "2024-11-30", horizon_days: int = 28
+    spark: SparkSession,
+    source: str,
+    history_to: tuple[str, ...] = ("2024-05-31", "2024-07-31", "2024-09-30", "2024-11-30"),
+    horizon_days: int = 28,
 ) -> DataFrame:
-    """Backtest of the census forecast: mean absolute error over the horizon against the
-    census that happened, and the error of repeating the last known day."""
-    end = dt.date.fromisoformat(history_to)
-    start = end - dt.timedelta(days=7 * 8 + 6)
-    forecast = occupancy_forecast(spark, source, start.isoformat(), history_to, horizon_days)
-    actual_to = end + dt.timedelta(days=horizon_days)
-    actual = daily_midnight_census(spark, source, (end + dt.timedelta(days=1)).isoformat(), actual_to.isoformat())
-    last = daily_midnight_census(spark, source, history_to, history_to).select(
-        "unit_id", F.col("census").alias("last_census")
-    )
-    rows = (
-        forecast.join(actual, ["unit_id", "day"], "left")
-        .join(last, "unit_id", "left")
-        .select(
-            F.coalesce("census", F.lit(0)).alias("actual"),
-            "forecast_census",
-            F.coalesce("last_census", F.lit(0)).alias("naive"),
+    """Backtest of the census forecast from several starting days: mean absolute error against
+    the census that happened, and the error of repeating the last known day."""
+    ends = [dt.date.fromisoformat(day) for day in history_to]
+    first, last = min(ends) - dt.timedelta(days=27), max(ends) + dt.timedelta(days=horizon_days)
+    census = daily_midnight_census(spark, source, first.isoformat(), last.isoformat())
+    points = None
+    for end in ends:
+        following = F.sequence(date_literal(end + dt.timedelta(days=1)), date_literal(end + dt.timedelta(days=horizon_days)))
+        repeated = census.filter(F.col("day") == date_literal(end)).select("unit_id", F.explode(following).alias("day"), F.col("census").alias("naive"))
+        actual = census.filter(F.col("day").between(date_literal(end + dt.timedelta(days=1)), date_literal(end + dt.timedelta(days=horizon_days))))
+        # Grouping instead of joining keeps the rooms without a unit together.
+        parts = (
+            census_forecast(census, end - dt.timedelta(days=27), end, horizon_days)
+            .unionByName(repeated, allowMissingColumns=True)
+            .unionByName(actual.select("unit_id", "day", F.col("census").alias("actual")), allowMissingColumns=True)
         )
-    )
-    return rows.agg(
+        found = parts.groupBy("unit_id", "day").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("forecast_census", "naive", "actual")])
+        points = found if points is None else points.unionByName(found)
+    return points.agg(
         F.count(F.lit(1)).alias("points"),
         F.avg(F.abs(F.col("actual") - F.col("forecast_census"))).alias("mae"),
         F.avg(F.abs(F.col("actual") - F.col("naive"))).alias("naive_mae"),

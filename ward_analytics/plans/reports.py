@@ -78,6 +78,16 @@ def admissions_by_insurer_ci(spark: SparkSession, source: str, period: Period |
     return _admissions_by_insurer(spark, source, period, fold_case=True)
 
 
+def admissions_seen_in(tables: HospitalTables, unit: int, by_occupied_room: bool) -> DataFrame:
+    """Admissions that can have rows in a unit's report: whole admissions, so that their
+    bed entries still end at the right next one."""
+    rooms = tables.rooms.filter(F.col("unit_id") == int(unit)).select("room_id")
+    if by_occupied_room:
+        return tables.transfers.join(rooms, "room_id", "left_semi").select("admission_id")
+    placed = tables.admissions.select("admission_id", F.col("admission_room_id").alias("room_id"))
+    return placed.join(rooms, "room_id", "left_semi").select("admission_id")
+
+
 def occupancy_frames(
     tables: HospitalTables,
     period: Period,
@@ -88,7 +98,10 @@ def occupancy_frames(
     null_is_open: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The report's rows before and after the summaries join (unsorted, all working columns)."""
-    segments = bed_segments(tables.transfers, tables.admissions, counted=tables.transfers)
+    transfers = tables.transfers
+    if not all_units(unit):
+        transfers = transfers.join(admissions_seen_in(tables, unit, unit_from_segment), "admission_id", "left_semi")
+    segments = bed_segments(transfers, tables.admissions, counted=tables.transfers)
     clipped = clipped_segments(segments, period, end_at_midnight=end_at_midnight, null_is_open=null_is_open)
     rows = enrich_segments(
         clipped,

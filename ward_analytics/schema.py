@@ -62,6 +62,15 @@ PATIENTS = T.StructType(
     ]
 )
 
+PATIENT_DOCUMENTS = T.StructType(
+    [
+        T.StructField("patient_id", T.LongType()),
+        T.StructField("document_type", T.StringType()),
+        T.StructField("document_no", T.StringType()),
+        T.StructField("birth_date", T.TimestampNTZType()),
+    ]
+)
+
 INSURERS = T.StructType(
     [T.StructField("insurer_id", T.LongType()), T.StructField("insurer_name", T.StringType())]
 )
@@ -91,6 +100,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "transfers": TRANSFERS,
     "summaries": SUMMARIES,
     "patients": PATIENTS,
+    "patient_documents": PATIENT_DOCUMENTS,
     "insurers": INSURERS,
     "services": SERVICES,
     "physicians": PHYSICIANS,

@@ -104,6 +104,10 @@ class HospitalTables:
     def patients(self) -> DataFrame:
         return self.table("patients")
 
+    @cached_property
+    def patient_documents(self) -> DataFrame:
+        return self.table("patient_documents")
+
     @cached_property
     def insurers(self) -> DataFrame:
         return self.table("insurers")

@@ -35,7 +35,8 @@ def stream_table(
     stored as a single file is watched in its parent folder through a file-name
     filter, as the stream source only watches folders.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # A file may arrive long after newer ones; by default such files are skipped.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = _table_path(spark, source, name)
