@@ -160,11 +160,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.cache: dict[str, bytes] = {}
-        odd = "".join(c for c in map(chr, [*range(0xD800), *range(0xE000, 0x110000)]) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-        self.odd = re.compile(f"[\x1c-\x1f{re.escape(odd)}]").search
+        odd = "".join(c for c in map(chr, [*range(0xD800), *range(0xE000, 0x10000)]) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+        # Two patterns, as one that reaches beyond 16-bit characters is searched a hundred times more slowly.
+        self.odd, self.rare = re.compile(f"[\x1c-\x1f{re.escape(odd)}]").search, re.compile("[\U00010000-\U0010ffff]").search
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [None if self.odd(t) else _WORDS(t) for t in texts]
+        words = [None if self.odd(t) or self.rare(t) else _WORDS(t) for t in texts]
         new = set().union(*(w for w in words if w)) - self.cache.keys()
         if len(self.cache) + len(new) > MAX_CACHED:
             self.cache.clear()
