@@ -16,7 +16,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -181,6 +181,12 @@ class WordEncoder:
         return np.array(encoding.ids, np.uint32).tobytes()
 
 
+@cache
+def encoder_of(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that words are encoded once."""
+    return WordEncoder(path)
+
+
 def write_shards(docs: DataFrame, tokenizer: str, folder: str | None = None) -> list[tuple[str, int]]:
     """Write the ids of all documents in ascending doc_id order; returns each file and its number of ids, in order.
 
@@ -196,7 +202,7 @@ def write_shards(docs: DataFrame, tokenizer: str, folder: str | None = None) ->
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
-        encoder, names, ids, size, number = WordEncoder(tokenizer), [], [], 0, 0
+        encoder, names, ids, size, number = encoder_of(tokenizer), [], [], 0, 0
         end = np.array([END_ID], np.uint32)
 
         def flush() -> pa.RecordBatch:
