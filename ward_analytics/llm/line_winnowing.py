@@ -32,7 +32,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_lines(F.col("text"))).alias("at", "line"))
         .where("doc_id is not null")
         .select("doc_id", "text_hash", "at", F.xxhash64(F.trim("line")).alias("hash"), F.regexp_count("line", F.lit(r"\S+")).cast("long").alias("words"))
-        .where("words > 0").distinct()
+        .where("words > 0")
+        # Dealt by text once, for the removal of equal rows and for the windows.
+        .repartition("doc_id", "text_hash").distinct()
     )
     text = Window.partitionBy("doc_id", "text_hash")
     counted = lines.select("*", F.sum("words").over(text.orderBy("at")).alias("upto")).select("*", (F.col("upto") - F.col("words")).alias("before"))
@@ -48,7 +50,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         counted.select("doc_id", "text_hash", F.array(
             window_of(ending, F.col("upto") >= min_words), window_of(beginning, total - F.col("before") >= min_words),
         ).alias("both"))
-        .select("doc_id", "text_hash", F.explode(F.array_compact("both")).alias("run"))
+        .select("doc_id", "text_hash", F.explode(F.array_distinct(F.array_compact("both"))).alias("run"))
         .select(
             "doc_id", "text_hash", F.array_min("run.at").alias("first"), F.array_max("run.at").alias("last"),
             F.array_min("run.hash").alias("fingerprint"), F.xxhash64(F.transform(F.array_sort("run"), lambda x: x["hash"])).alias("content"),
