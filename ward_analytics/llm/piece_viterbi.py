@@ -192,11 +192,12 @@ class PieceModel:
                     path.append(np.where(at > 0, piece[at, rows], -1))
                     at = at - back[at, rows]
                 ids = np.stack(path[::-1], 1).astype(np.int32)
-                for word, row in zip(part, ids, strict=True):
-                    row = row[row >= 0]
-                    if self.other in row:
-                        row = np.array(self._with_bytes(word.replace(" ", BLANK), row), np.int32)
-                    self.cache[word] = row.tobytes()
+                taken = ids >= 0
+                ends = np.cumsum(4 * taken.sum(1)).tolist()
+                flat = ids[taken].tobytes()
+                self.cache.update(zip(part, map(flat.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+                for k in np.flatnonzero((ids == self.other).any(1)):
+                    self.cache[part[k]] = np.array(self._with_bytes(part[k].replace(" ", BLANK), ids[k][taken[k]]), np.int32).tobytes()
 
     def ids_of(self, part: str) -> list[int]:
         return [self.by_text[part]] if part in self.by_text else [self.byte_ids[b] for b in part.encode()]
