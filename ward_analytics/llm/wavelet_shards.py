@@ -170,7 +170,7 @@ class WordEncoder:
         if len(self.cache) + len(new) > MAX_CACHED:
             self.cache.clear()
             new = set().union(*(w for w in words if w))
-        self.cache.update(zip(new, map(self._bytes, self.tokenizer.encode_batch(list(new), add_special_tokens=False)), strict=True))
+        self.cache.update(zip(new, map(self._bytes, self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)), strict=True))
         return [
             np.frombuffer(self._bytes(self.tokenizer.encode(t, add_special_tokens=False)) if w is None else b"".join(map(self.cache.__getitem__, w)), np.uint32)
             for t, w in zip(texts, words, strict=True)
