@@ -4,6 +4,7 @@ stored tables must equal the batch queries over all the input."""
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,24 @@ def test_room_census_matches_current_inpatients(spark, data_dir, scratch):
     _same(census, expected)
 
 
+@pytest.mark.parametrize("job", [jobs.room_census_stream, jobs.bed_segments_stream])
+def test_later_discharges_reach_stored_results(spark, data_dir, scratch, job):
+    folder = f"{scratch}/source"
+    shutil.copytree(f"{data_dir}/sf0.001", folder, copy_function=shutil.copyfile)
+    job(spark, folder, target=f"{scratch}/target", buckets=4)
+    # Everybody is discharged, and no new bed entry arrives.
+    gone = load_table(spark, folder, "admissions").withColumn("discharge_date", F.lit("2025-01-01").cast("timestamp_ntz"))
+    gone.coalesce(1).write.parquet(f"{scratch}/new")
+    (file,) = Path(f"{scratch}/new").glob("*.parquet")
+    shutil.copyfile(file, f"{folder}/admissions.parquet")
+    spark.catalog.refreshByPath(f"{folder}/admissions.parquet")
+    result = job(spark, folder, target=f"{scratch}/target", buckets=4)
+    if job is jobs.room_census_stream:
+        assert result.count() == 0
+    else:
+        _same(result, stays.bed_segments(spark, folder))
+
+
 def test_admissions_upsert_is_idempotent(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     target = f"{scratch}/upsert"
@@ -111,6 +130,6 @@ def test_segment_store_replay_is_idempotent(spark, data_dir, scratch):
     store = jobs.SegmentStore(spark, f"{scratch}/segs", 8)
     transfers = load_table(spark, folder, "transfers")
     admissions = load_table(spark, folder, "admissions")
-    store.apply(transfers, 0, admissions)
-    store.apply(transfers, 0, admissions)
-    _same(store.table(), stays.bed_segments(spark, folder))
+    store.apply(transfers, 0)
+    store.apply(transfers, 0)
+    _same(store.table(admissions), stays.bed_segments(spark, folder))

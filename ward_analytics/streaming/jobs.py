@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ward_analytics.operators.segments import SEGMENT_COLUMNS, bed_segments, open_date
+from ward_analytics.operators.segments import SEGMENT_COLUMNS, close_segments, open_date, with_next_transfer
 from ward_analytics.plans import trends
 from ward_analytics.schema import ADMISSIONS, TRANSFERS, Period, months_between
 from ward_analytics.sources.storage import job_dir
 from ward_analytics.sources.tables import HospitalTables
 from ward_analytics.streaming.common import (
-    BUCKET,
     BucketedTable,
     run_available,
     stream_table,
@@ -36,8 +35,8 @@ SEGMENT_SCHEMA = T.StructType(
         T.StructField("transfer_time", T.StringType()),
         T.StructField("room_id", T.LongType()),
         T.StructField("bed", T.StringType()),
-        T.StructField("exit_date", T.TimestampNTZType()),
-        T.StructField("exit_time", T.StringType()),
+        T.StructField("next_date", T.TimestampNTZType()),
+        T.StructField("next_time", T.StringType()),
     ]
 )
 LOG_SCHEMA = T.StructType([*TRANSFERS.fields, T.StructField("batch_id", T.LongType())])
@@ -146,41 +145,44 @@ def admissions_by_insurer_stream(
     return _stored(spark, "month date, insurer_name string, admissions bigint", path)
 
 
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """The last bed entry, in log order, of every admission."""
+    last = F.max(F.struct("transfer_date", "transfer_time", "room_id", "bed")).alias("latest")
+    return entries.groupBy("admission_id").agg(last).select("admission_id", "latest.*")
+
+
 def room_census_stream(
-    spark: SparkSession, source: str, target: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    buckets: int = 64,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Live count of current patients per room from the bed-entry stream.
 
-    Entries of admissions still open (a stream-static semi join with the
-    admissions table) are reduced per admission to the latest entry in log
-    order; that state holds one row per open admission. After each batch the
-    census per room is recomputed from it and replaces the stored table.
+    The stored table holds the latest entry of every admission; merging a batch
+    twice changes nothing. Which admissions are current is read from the
+    admissions table with the result, so a discharge counts at once, also when
+    no new bed entry arrives.
     """
     target = _target(spark, target, "room_census_stream")
-    current = (
-        HospitalTables(spark, source)
-        .admissions.filter(F.col("discharge_date") == open_date())
-        .select("admission_id")
-    )
-    entries = stream_table(spark, source, "transfers", max_files_per_trigger).join(current, "admission_id", "left_semi")
-    latest = entries.groupBy("admission_id").agg(
-        F.max(F.struct("transfer_date", "transfer_time", "room_id", "bed")).alias("latest")
-    )
-    path = f"{target}/census"
+    table = BucketedTable(spark, f"{target}/latest", TRANSFERS, "admission_id", buckets)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        census = batch.groupBy(F.col("latest.room_id").alias("room_id")).agg(
-            F.countDistinct("admission_id").alias("occupants")
-        )
-        _overwrite(census.filter(F.col("occupants") >= 1), path)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        incoming = table.with_bucket(latest_entries(batch))
+        touched = touched_buckets(incoming)
+        if touched:
+            table.replace_buckets(table.with_bucket(latest_entries(table.read(touched).unionByName(incoming))))
 
     writer = (
-        latest.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{target}/_checkpoint")
-        .foreachBatch(store)
+        stream_table(spark, source, "transfers", max_files_per_trigger)
+        .writeStream.option("checkpointLocation", f"{target}/_checkpoint")
+        .foreachBatch(merge)
     )
     run_available(writer)
-    return _stored(spark, "room_id bigint, occupants bigint", path)
+    current = HospitalTables(spark, source).admissions.filter(F.col("discharge_date") == open_date())
+    occupied = table.table().join(current, "admission_id", "left_semi")
+    return occupied.groupBy("room_id").agg(F.count(F.lit(1)).alias("occupants"))
 
 
 def upsert_admissions(table: BucketedTable, batch: DataFrame) -> None:
@@ -222,7 +224,9 @@ class SegmentStore:
     Applying a micro-batch adds its entries to the log (tagged with the batch
     id, so a replay replaces rather than repeats them) and recomputes the stays
     of every admission in the touched buckets from that admission's whole log.
-    A late entry therefore revises the exit of the entry before it.
+    A late entry therefore revises the exit of the entry before it. Stays are
+    stored with the entry that follows; discharges are joined when the stays
+    are read, so they are always those of the admissions table as it is then.
     """
 
     def __init__(self, spark: SparkSession, target: str, buckets: int):
@@ -230,7 +234,7 @@ class SegmentStore:
         self.log = BucketedTable(spark, f"{target}/transfer_log", LOG_SCHEMA, "admission_id", buckets)
         self.segments = BucketedTable(spark, f"{target}/segments", SEGMENT_SCHEMA, "admission_id", buckets)
 
-    def apply(self, batch: DataFrame, batch_id: int, admissions: DataFrame) -> list[int]:
+    def apply(self, batch: DataFrame, batch_id: int) -> list[int]:
         incoming = self.log.with_bucket(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
         buckets = touched_buckets(incoming)
         if not buckets:
@@ -238,11 +242,11 @@ class SegmentStore:
         log = self.log.read(buckets).filter(F.col("batch_id") != F.lit(batch_id)).unionByName(incoming)
         self.log.replace_buckets(log)
         entries = self.log.read(buckets).select(*[f.name for f in TRANSFERS.fields])
-        self.segments.replace_buckets(self.segments.with_bucket(bed_segments(entries, admissions)))
+        self.segments.replace_buckets(self.segments.with_bucket(with_next_transfer(entries)))
         return buckets
 
-    def table(self) -> DataFrame:
-        return self.segments.table().select(*SEGMENT_COLUMNS)
+    def table(self, admissions: DataFrame) -> DataFrame:
+        return close_segments(self.segments.table(), admissions)
 
 
 def bed_segments_stream(
@@ -255,10 +259,9 @@ def bed_segments_stream(
     """Keeps the bed-stay table current as bed entries arrive, late ones included."""
     target = _target(spark, target, "bed_segments_stream")
     store = SegmentStore(spark, target, buckets)
-    admissions = HospitalTables(spark, source).admissions
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id, admissions)
+        store.apply(batch, batch_id)
 
     writer = (
         stream_table(spark, source, "transfers", max_files_per_trigger)
@@ -266,7 +269,7 @@ def bed_segments_stream(
         .foreachBatch(apply)
     )
     run_available(writer)
-    return store.table()
+    return store.table(HospitalTables(spark, source).admissions)
 
 
 MONTHLY_SCHEMA = (
@@ -305,18 +308,18 @@ def occupancy_monthly_incremental(
     def apply(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("admission_id").distinct()
         replayed = store.log.read().filter(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
-        before = months_of(store.segments.read().drop(BUCKET), ids).checkpoint(eager=True)
-        if not store.apply(batch, batch_id, tables.admissions):
+        before = months_of(store.table(tables.admissions), ids).checkpoint(eager=True)
+        if not store.apply(batch, batch_id):
             return
         if replayed:
             # The stays before this batch are gone; recompute every month.
             touched = every_month
         else:
-            after = months_of(store.table(), ids)
+            after = months_of(store.table(tables.admissions), ids)
             touched = [r.month for r in before.unionByName(after).distinct().collect()]
         if not touched:
             return
-        fresh = trends.occupancy_for_segments(store.table(), tables, months, only_months=touched)
+        fresh = trends.occupancy_for_segments(store.table(tables.admissions), tables, months, only_months=touched)
         stored = _stored(spark, MONTHLY_SCHEMA, result_path)
         kept = stored.filter(~F.col("month").isin(touched))
         combined = kept.unionByName(fresh).checkpoint(eager=True)
