@@ -23,3 +23,14 @@ def rtrim_spaces(text: Column | str) -> Column:
 def normalized_name(text: Column | str) -> Column:
     """Outer spaces removed, inner runs of spaces made one, lower-cased; accents kept."""
     return F.lower(F.regexp_replace(F.trim(_col(text)), " {2,}", " "))
+
+
+def clean_code(text: Column | str) -> Column:
+    """A code or bed letter as it compares: outer spaces removed, upper-cased."""
+    return F.upper(F.trim(_col(text)))
+
+
+def dictionary_form(text: Column | str) -> Column:
+    """Text that compares by Spanish dictionary rules: case, accents and trailing spaces are
+    ignored, but ñ is a letter of its own. Composed and decomposed letters are equal."""
+    return F.collate(_col(text), "es_CI_AI_RTRIM")

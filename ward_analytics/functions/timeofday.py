@@ -71,3 +71,8 @@ def ntz_literal(value) -> Column:
 def date_literal(value) -> Column:
     """A ``date`` literal from a date or datetime."""
     return F.lit(value.strftime("%Y-%m-%d")).cast("date")
+
+
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end`` as an exact decimal, whatever the session time zone."""
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
