@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import multiset_diff, spark_rows
-from ward_analytics.plans import quality, reports
+from ward_analytics.plans import quality, reports, stays
 from ward_analytics.schema import SCHEMAS
 from ward_analytics.sources import export_report, load_table, store_extract
+from ward_analytics.sources.source_system import SOURCE_TABLES, load_source_database
 
 
 def test_missing_column_is_an_error(spark, scratch):
@@ -18,6 +19,36 @@ def test_missing_column_is_an_error(spark, scratch):
         load_table(spark, scratch, "transfers")
 
 
+def test_column_missing_from_one_file_is_an_error(spark, data_dir, scratch):
+    log = load_table(spark, f"{data_dir}/sf0.001", "transfers")
+    path = f"{scratch}/transfers.parquet"
+    log.coalesce(1).write.parquet(path)
+    log.coalesce(1).write.mode("append").parquet(path)
+    assert stays.load_transfers(spark, scratch).count() == 2 * log.count()
+    log.drop("bed").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="bed"):
+        stays.load_transfers(spark, scratch).count()
+
+
+def test_source_system_tables_load_as_ours(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    for name, (table, columns) in SOURCE_TABLES.items():
+        stored = load_table(spark, folder, name).toDF(*[c.upper() for c in columns])
+        # Order and further columns don't matter.
+        stored.select(F.lit(1).alias("extra"), *reversed(stored.columns)).write.parquet(f"{scratch}/in/{table}.parquet")
+    found = load_source_database(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert len(found) == sum(len(columns) for _, columns in SOURCE_TABLES.values())
+    for name in SOURCE_TABLES:
+        original = load_table(spark, folder, name)
+        a, b = multiset_diff(spark_rows(load_table(spark, f"{scratch}/out", name))[1], spark_rows(original)[1])
+        assert not a and not b
+        rows = original.toArrow()
+        for r in found:
+            if r.table_name == name:
+                column = rows[r.column_name]
+                assert (r.rows, r.nulls, r.distinct_values) == (len(column), column.null_count, len(column.drop_null().unique()))
+
+
 def test_tables_load_with_declared_schema(spark, data_dir):
     for name, schema in SCHEMAS.items():
         df = load_table(spark, f"{data_dir}/sf0.001", name)
@@ -66,8 +97,6 @@ def test_occupancy_report_plan_has_no_python_and_no_global_window(spark, data_di
 def test_bucketed_extract_gives_the_same_answers_without_shuffling_the_bed_log(spark, data_dir, scratch):
     import os
 
-    from ward_analytics.plans import stays
-
     folder = f"{data_dir}/sf0.001"
     name = f"ward_bucketed_{os.path.basename(scratch).replace('-', '_')}"
     db = store_extract(spark, folder, name, buckets=4, location=f"{scratch}/{name}")

@@ -16,7 +16,7 @@ from ward_analytics.functions.timeofday import date_literal, hour_boundaries, in
 from ward_analytics.operators import segments as seg
 from ward_analytics.operators.ordering import lead_in_order
 from ward_analytics.schema import EMERGENCY_UNIT, EXTRACT_DAY, Period
-from ward_analytics.sources.tables import HospitalTables
+from ward_analytics.sources.tables import HospitalTables, check_every_file, load_table
 
 STAY_PERIOD = Period.of("2024-04-01", "2024-04-30")
 
@@ -27,14 +27,24 @@ def _period(period) -> Period:
     return period if isinstance(period, Period) else Period.of(*period)
 
 
+def _load_whole(spark: SparkSession, source: str, name: str) -> DataFrame:
+    table = load_table(spark, source, name)
+    check_every_file(spark, table, table.columns, name)
+    return table
+
+
 def load_admissions(spark: SparkSession, source: str) -> DataFrame:
-    """The admissions extract conformed to its declared schema, rows unchanged."""
-    return HospitalTables(spark, source).admissions
+    """The admissions extract conformed to its declared schema, rows unchanged.
+
+    A column that any of its files lacks is an error."""
+    return _load_whole(spark, source, "admissions")
 
 
 def load_transfers(spark: SparkSession, source: str) -> DataFrame:
-    """The bed-transfer log conformed to its declared schema, rows unchanged."""
-    return HospitalTables(spark, source).transfers
+    """The bed-transfer log conformed to its declared schema, rows unchanged.
+
+    A column that any of its files lacks is an error."""
+    return _load_whole(spark, source, "transfers")
 
 
 def bed_segments(spark: SparkSession, source: str) -> DataFrame:

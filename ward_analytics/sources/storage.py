@@ -69,8 +69,7 @@ def export_report(
 ) -> None:
     """Write a report under its display headers (a mapping or a standard report's name).
 
-    Parquet cannot store the dots and spaces of the display headers, so they are
-    applied for text formats only unless the format accepts them.
+    The headers work in text formats and in Parquet.
     """
     mapping = REPORT_HEADERS.get(headers, {}) if isinstance(headers, str) else (headers or {})
     out = df.withColumnsRenamed(mapping) if mapping else df

@@ -10,7 +10,9 @@ missing from the stored data is an error rather than a column of NULLs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from ward_analytics.schema import SCHEMAS
 
 
-def _is_path(source: str) -> bool:
+def is_path(source: str) -> bool:
     return "/" in source or "\\" in source or "://" in source or source.startswith(".")
 
 
@@ -34,8 +36,31 @@ def _table_path(spark: SparkSession, source: str, name: str) -> str:
 
 
 def _missing(stored_names: list[str], name: str) -> list[str]:
+    return _absent(stored_names, SCHEMAS[name].names)
+
+
+def _absent(stored_names: list[str], columns: list[str]) -> list[str]:
     have = {c.lower() for c in stored_names}
-    return [f.name for f in SCHEMAS[name].fields if f.name.lower() not in have]
+    return [c for c in columns if c.lower() not in have]
+
+
+def check_every_file(spark: SparkSession, stored: DataFrame, columns: list[str], name: str) -> None:
+    """Fails when the stored table, or any one of its files, lacks one of ``columns``.
+
+    Spark reads a column that only some files lack as NULL there. This reads the
+    footer of each file, so it is for loading, not for every report.
+    """
+    missing = _absent(stored.columns, columns)
+    if missing:
+        raise ValueError(f"table {name!r} lacks column(s) {missing}")
+    files = [unquote(f) for f in stored.inputFiles()]
+    if len(files) < 2:
+        return
+    with ThreadPoolExecutor(16) as pool:
+        for file, names in zip(files, pool.map(lambda f: spark.read.parquet(f).columns, files)):
+            missing = _absent(names, columns)
+            if missing:
+                raise ValueError(f"table {name!r}: file {file} lacks column(s) {missing}")
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -57,13 +82,14 @@ def load_table(
     """Read table ``name`` from ``source`` with its declared schema.
 
     Parquet folders are read with the declared schema (no inference); the stored
-    footer is only consulted to reject a missing column. ``database..table`` style
-    names from the source system are accepted as ``database.table``.
+    footer is only consulted to reject a missing column. A name that carries its
+    database, as ``database.table`` or ``database..table``, is read from there.
     """
-    name = name.split(".")[-1].lower()
+    database, _, name = name.lower().rpartition(".")
+    source = database.rstrip(".") or source
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
-    if _is_path(source):
+    if is_path(source):
         path = _table_path(spark, source, name)
         stored = spark.read.parquet(path).columns
         missing = _missing(stored, name)
