@@ -88,6 +88,17 @@ def test_similar_groups_match_all_pairs(spark, monkeypatch, crowded, block):
     assert chosen_path.drop_similar(table).count() == len(set(group.values()))
 
 
+def test_similar_texts_meet_in_a_crowd_of_unlike_ones(spark):
+    # Made-up samples: any two texts agree in half of them, the two texts of a pair in 51 of 64.
+    random_bits = np.random.default_rng(3)
+    first = random_bits.integers(0, 2, (1500, chosen_path.SAMPLES), np.uint32)
+    changed = random_bits.permuted(np.tile(np.arange(chosen_path.SAMPLES) < 13, (1500, 1)), axis=1)
+    rows = [(2 * i + k, bytes(s)) for k, half in enumerate((first, first ^ changed)) for i, s in enumerate(half)]
+    nodes = chosen_path.paths(spark.createDataFrame(rows, "row long, sample binary"), crowded=8)
+    met = nodes.groupBy("node", F.floor(F.col("row") / 2).alias("pair")).count().where("count = 2").select("pair").distinct().count()
+    assert met >= 1495
+
+
 def test_repeated_passages_go_and_short_repeats_stay(spark, docs):
     passage = [prose(20), prose(25), prose(12)]
     rows = [

@@ -5,7 +5,8 @@ gets a sample of them, one per hash function. From a root, each text follows
 one or two sampled runs chosen by the node it stands at, so texts that share a
 run there stay together and others part; nodes that are still crowded are split
 again. Several roots, as many as ``RECALL`` needs, make up for similar texts
-that part by chance. Inside a node, samples are compared with each other.
+that part by chance. Longer paths part more of them, so texts of crowded nodes
+start from further roots. Inside a node, samples are compared with each other.
 
 Similarities are then computed exactly, from the full sets, for all pairs within
 the groups that the candidates form. Large groups are cut into blocks, each pair
@@ -40,12 +41,18 @@ _ODD = seeds(SAMPLES) | np.uint64(1)
 def roots_needed(depth: int = DEPTH, similar: float = SIMILAR, recall: float = RECALL) -> int:
     """Roots after which two texts of the given similarity have met with probability ``recall``.
 
-    A node has one child, or in one of four cases two.
+    A node has one child, or in one of four cases two. All roots choose from the
+    same samples, so chances are worked out for each number of equal samples.
     """
-    meet = 1.0
+    equal = np.arange(SAMPLES + 1)
+    chance = np.array([math.comb(SAMPLES, k) * similar**k * (1 - similar) ** (SAMPLES - k) for k in equal])
+    share, meet = equal / SAMPLES, np.ones(SAMPLES + 1)
     for _ in range(depth):
-        meet = 0.75 * similar * meet + 0.25 * (1 - (1 - similar * meet) ** 2)
-    return math.ceil(math.log(1 - recall) / math.log(1 - meet))
+        meet = 0.75 * share * meet + 0.25 * (1 - (1 - share * meet) ** 2)
+    roots = 1
+    while chance @ (1 - meet) ** roots > 1 - recall:
+        roots += 1
+    return roots
 
 
 def word_sets(docs: DataFrame) -> DataFrame:
@@ -98,24 +105,29 @@ def paths(sets: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """node and row: texts that followed the same path, for nodes with at least two.
 
     Nodes of more than ``crowded`` texts are split again, down to ``DEEPEST``.
+    Their texts also follow paths of the new length from as many further roots
+    as that length needs.
     """
-    spark_roots = seeds(roots_needed())
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, samples = batch.column(0).to_numpy(), _samples(batch.column(1))
-            for root in spark_roots:
-                found = np.full(len(row), root), row, samples
-                for _ in range(DEPTH):
-                    found = _children(*found)
-                yield _nodes(found)
+    def from_roots(roots: np.ndarray, depth: int) -> Callable:
+        def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                row, samples = batch.column(0).to_numpy(), _samples(batch.column(1))
+                for root in roots:
+                    found = np.full(len(row), root), row, samples
+                    for _ in range(depth):
+                        found = _children(*found)
+                    yield _nodes(found)
+
+        return walked
 
     def deeper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _nodes(_children(batch.column(2).to_numpy().view(np.uint64), batch.column(0).to_numpy(), _samples(batch.column(1))))
 
     kind = "node long, row long"
-    open_nodes, done = sets.select("row", "sample").mapInArrow(first, kind), None
+    texts, roots = sets.select("row", "sample"), roots_needed()
+    open_nodes, done = texts.mapInArrow(from_roots(seeds(roots), DEPTH), kind), None
     for depth in range(DEPTH, DEEPEST + 1):
         open_nodes = open_nodes.distinct().checkpoint()
         sizes = open_nodes.groupBy("node").count().where("count > 1").checkpoint()
@@ -124,7 +136,10 @@ def paths(sets: DataFrame, crowded: int = CROWDED) -> DataFrame:
         large = sizes.where(F.col("count") > crowded)
         if depth == DEEPEST or large.isEmpty():
             return done
-        open_nodes = open_nodes.join(large, "node", "left_semi").join(sets.select("row", "sample"), "row").select("row", "sample", "node").mapInArrow(deeper, kind)
+        inside, before, roots = open_nodes.join(large, "node", "left_semi"), roots, roots_needed(depth + 1)
+        open_nodes = inside.join(texts, "row").select("row", "sample", "node").mapInArrow(deeper, kind).unionByName(
+            texts.join(inside, "row", "left_semi").mapInArrow(from_roots(seeds(roots)[before:], depth + 1), kind)
+        )
 
 
 def _nodes(found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
