@@ -195,6 +195,12 @@ def test_text_scores_add_up_and_beat_word_counts(spark, docs):
     assert context_mixing.score_texts(docs, F.lit(None).cast("boolean")).where("score < 0 and n_known = 0").count() == docs.count()
 
 
+def test_long_words_cost_more_the_longer_they_are(spark):
+    rows = [(i, prose(50), "") for i in range(20)] + [(100 + k, "".join(rng.choice("QXZ0123456789") for _ in range(k * 1000)), "") for k in (1, 2, 4)]
+    score = {r.doc_id: r.score for r in context_mixing.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < 100).collect()}
+    assert score[101] < -600 and 1.8 < score[102] / score[101] < 2.2 and 1.8 < score[104] / score[102] < 2.2
+
+
 def test_tool_calls_stand_with_their_results(spark):
     # A made-up conversation; the second call builds on the first, which comes later.
     call = "struct<id:string,name:string,arguments:string,after:string>"
