@@ -154,6 +154,17 @@ def test_page_text_keeps_the_article_only():
     assert page_text.content_lines("") == [] and page_text.content_lines("<p>unclosed <b>text") == ["unclosed text"]
 
 
+def test_page_text_keeps_nested_parts_of_an_article():
+    # Made-up pages: a heading beside the text's own element, and a long section beside a short one.
+    menu = "<div><a href=/a>Home</a></div><div><a href=/b>News</a></div><div><a href=/c>Contact</a></div>" * 3
+    heading = f"<body>{menu}<article><h1>Heading</h1><div><p>{prose(80)}</p><p>{prose(90)}</p></div></article>{menu}</body>"
+    assert len(lines := page_text.content_lines(heading)) == 3 and lines[0] == "Heading"
+    long = "".join(f"<p>{prose(100)}</p>" for _ in range(12))
+    for element, words in (("article", 10), ("div", 100)):
+        sections = f"<body>{menu}<{element}><section>{long}</section><section><p>{prose(words)}</p></section></{element}>{menu}</body>"
+        assert len(page_text.content_lines(sections)) == 13
+
+
 def test_pieces_match_the_library(docs):
     from sentencepiece import SentencePieceProcessor
 

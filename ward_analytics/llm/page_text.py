@@ -4,8 +4,8 @@ A streaming parser turns a page into lines, one per block of text, and notes
 how many tags each line took. The ratio of text to tags, smoothed along the
 page, is high over the article and low over menus and link lists. Lines above
 the threshold between the two clusters mark the content region: the smallest
-element that holds nearly all of their text. Everything in that region is kept,
-short paragraphs too, except elements that say they are something else
+element that holds all of them, or the whole article or main element around it.
+Everything in that region is kept, headings and short paragraphs too, except elements that say they are something else
 (menus, notices, adverts, forms, comments).
 """
 
@@ -37,7 +37,6 @@ BOILERPLATE = re.compile(
     re.IGNORECASE,
 )
 SMOOTHING = 1.5
-REGION_SHARE = 0.9
 
 
 class PageLines(HTMLParser):
@@ -47,6 +46,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []
+        self.articles: set[int] = set()
         self.elements = self.tags = self.link_chars = self.links = self.skipped = 0
         self.parts: list[str] = []
 
@@ -67,6 +67,8 @@ class PageLines(HTMLParser):
     def push(self, tag: str, skip: bool) -> None:
         self.elements += 1
         self.open.append((tag, self.elements, skip))
+        if tag in ("article", "main"):
+            self.articles.add(self.elements)
         self.skipped += skip
 
     def is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -125,12 +127,9 @@ def content_lines(html: str) -> list[str]:
         return []
     plain = np.array([max(0, len(text) - linked) for text, linked, _, _ in lines], float)
     chosen = dense(plain / np.array([tags for _, _, tags, _ in lines], float))
-    held: dict[int, float] = {}
-    for i in np.flatnonzero(chosen):
-        for element in lines[i][3]:
-            held[element] = held.get(element, 0) + plain[i]
-    enough = [e for e, chars in held.items() if chars >= REGION_SHARE * plain[chosen].sum()]
-    region = max(enough, default=None)  # numbered from the outside inwards
+    around = [set(lines[i][3]) for i in np.flatnonzero(chosen & (plain > 0))]
+    shared = set.intersection(*around) if around else set()
+    region = min(shared & parser.articles, default=max(shared, default=None))  # numbered from the outside inwards
     inside = [line for line in lines if region is None or region in line[3]]
     linked = [2 * part > len(text) for text, part, _, _ in inside] + [False] * 2
     menu = [linked[i] and any(all(linked[k] for k in range(max(0, j), j + 3)) for j in range(i - 2, i + 1) if j >= 0) for i in range(len(inside))]
@@ -138,7 +137,7 @@ def content_lines(html: str) -> list[str]:
 
 
 def dense(ratio: np.ndarray) -> np.ndarray:
-    """Which lines have a smoothed ratio in the upper of two clusters."""
+    """Which lines have a ratio, their own or the smoothed one, in the upper of two clusters of smoothed ratios."""
     reach = np.arange(-4, 5)
     weight = np.exp(-(reach**2) / (2 * SMOOTHING**2))
     smooth = np.convolve(ratio, weight, "full")[4:-4] / np.convolve(np.ones(len(ratio)), weight, "full")[4:-4]
@@ -151,7 +150,7 @@ def dense(ratio: np.ndarray) -> np.ndarray:
         if centres == (low, high):
             break
         low, high = centres
-    return upper
+    return upper | (ratio >= (low + high) / 2)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
