@@ -230,6 +230,16 @@ def test_tool_calls_stand_with_their_results(spark):
     assert by_id["c"].errors == ["x: not of type integer", "y: missing"] and by_id["d"].status == "cyclic" and by_id["nobody"].status == "orphan"
 
 
+def test_calls_may_use_an_id_again(spark):
+    # A made-up conversation that numbers its calls anew in every turn; the second call was never answered.
+    call = "struct<id:string,name:string,arguments:string,after:string>"
+    rows = [(1, 0, None, [("0", "f", "{}", None)], None), (1, 1, "first", None, "0"), (1, 2, None, [("0", "f", "{}", "0")], None)]
+    rows += [(1, 3, None, [("0", "f", "{}", "0"), ("0", "f", "{}", None)], None), *((1, t, text, None, "0") for t, text in ((4, "third"), (5, "fourth"), (6, "more")))]
+    table = spark.createDataFrame(rows, f"conv_id long, turn int, text string, tool_calls array<{call}>, tool_call_id string").withColumn("role", F.lit("tool"))
+    out = tool_calls.link_tool_calls(table, {"f": {}}).select("turn", "slot", "depth", "status", F.get_json_object("record", "$.result")).orderBy("turn", "slot").collect()
+    assert [tuple(r) for r in out] == [(0, 1, 0, "ok", "first"), (2, 1, 1, "no result", None), (3, 1, 2, "ok", "third"), (3, 2, 0, "ok", "fourth"), (6, 1, 0, "surplus", "more")]
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert chosen_path.similar_groups(no_docs).count() == 0

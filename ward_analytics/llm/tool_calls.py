@@ -7,7 +7,7 @@ schemas and written as canonical JSON: sorted keys, no spare white space.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 CALL = ["conv_id", "call_id"]
 #: Type names of JSON schemas and the types that Spark finds in a parsed value.
@@ -73,6 +73,36 @@ def call_order(calls: DataFrame) -> DataFrame:
     )
 
 
+def number_calls(calls: DataFrame) -> DataFrame:
+    """``calls`` with n, which counts the calls of one id, begin, the first n in the same message, and place, counted from there."""
+    n = F.row_number().over(Window.partitionBy(*CALL).orderBy("turn", "slot", "name", "arguments", "after"))
+    begin = F.min("n").over(Window.partitionBy(*CALL, "turn"))
+    return calls.withColumn("n", n).withColumn("begin", begin).withColumn("place", F.col("n") - F.col("begin"))
+
+
+def deal_results(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """begin and place of the call that each result belongs to, and whether it is surplus if there is none."""
+    marks = calls.select(*CALL, "turn", "begin", F.lit(False).alias("is_result")).unionByName(results.withColumn("is_result", F.lit(True)), allowMissingColumns=True)
+    same = Window.partitionBy(*CALL)
+    last = F.max("begin").over(same.orderBy("turn", "is_result").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    found = marks.select(*CALL, "turn", "text", "is_result", last.alias("last"), F.max("begin").over(same).isNotNull().alias("surplus")).where("is_result")
+    # Results that stand before every call of their id come after the others of the first one.
+    begin = F.coalesce("last", F.lit(1))
+    place = F.row_number().over(Window.partitionBy(*CALL, begin).orderBy(F.col("last").isNull(), "turn", "text")) - 1
+    return found.select(*CALL, begin.alias("begin"), place.alias("place"), F.struct("turn", "text").alias("result"), "surplus")
+
+
+def call_steps(calls: DataFrame) -> DataFrame:
+    """conv_id, call_id, after and turn of every call, with the number of the call in both names."""
+    own = F.struct("call_id", "n")
+    marks = calls.select(*CALL, "turn", "slot", F.lit(1).alias("is_call")).unionByName(
+        calls.where("after is not null").select("conv_id", F.col("after").alias("call_id"), "turn", "slot", F.lit(0).alias("is_call"), own.alias("own")), allowMissingColumns=True,
+    )
+    before = F.sum("is_call").over(Window.partitionBy(*CALL).orderBy("turn", "slot", "is_call").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    after = marks.withColumn("n", F.greatest(before, F.lit(1)).cast("int")).where("is_call = 0").select("conv_id", F.col("own").alias("call_id"), own.alias("after"), "turn")
+    return after.unionByName(calls.where("after is null").select("conv_id", own.alias("call_id"), "turn"), allowMissingColumns=True)
+
+
 def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     """One record per message and per tool call, in an order that respects what calls build on.
 
@@ -80,27 +110,30 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     name, arguments and after) and tool_call_id, which a result carries. Sort
     the records of a conversation by (ready, depth, turn, slot). record is
     canonical JSON; status is ok, or the first of these that holds: cyclic,
-    invalid (see errors), no result, and for a result without a call, orphan.
-
-    Of several calls with one id in a conversation, or several results for it,
-    the earliest counts. Messages without a conversation are left out; a call
-    without an id can't have a result. Null texts are null in the record.
+    invalid (see errors), no result, and for a result whose id no call has, orphan.
+
+    Ids may be used again within a conversation. A result belongs to the last
+    message before it that makes a call with its id; if that message makes
+    several, they get their results in order. Results left over have the status
+    surplus. ``after`` means the last such call before, or else the first one.
+    Messages without a conversation are left out; a call without an id can't
+    have a result. Null texts are null in the record.
     """
     m = messages.where("conv_id is not null").select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
     calls = (
         m.select("conv_id", "turn", F.posexplode("tool_calls").alias("slot", "call"))
         .select("conv_id", F.col("call.id").alias("call_id"), "turn", F.col("slot"), "call.name", "call.arguments", "call.after")
     )
-    named = calls.where("call_id is not null").groupBy(*CALL).agg(F.min(F.struct("turn", "slot", "name", "arguments", "after")).alias("c")).select(*CALL, "c.*")
-    results = m.where("tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id")).agg(F.min(F.struct("turn", "text")).alias("result"))
-    order = call_order(named)
-    linked = named.join(order, CALL, "left").join(results, CALL, "full").unionByName(calls.where("call_id is null"), allowMissingColumns=True)
+    named = number_calls(calls.where("call_id is not null"))
+    results = deal_results(named, m.where("tool_call_id is not null").select("conv_id", F.col("tool_call_id").alias("call_id"), "turn", "text"))
+    order = call_order(call_steps(named)).select("conv_id", "call_id.*", "depth", "ready", "cyclic")
+    linked = named.join(order, [*CALL, "n"], "left").join(results, [*CALL, "begin", "place"], "full").unionByName(calls.where("call_id is null"), allowMissingColumns=True)
     is_call = F.col("turn").isNotNull()
     errors = F.when(is_call, argument_errors(F.col("name"), F.col("arguments"), tools)).otherwise(F.array().cast("array<string>"))
     exchanges = linked.select("*", errors.alias("errors")).select(
         "conv_id", F.coalesce("ready", "turn", "result.turn").alias("ready"), F.coalesce("depth", F.lit(0)).alias("depth"),
         F.coalesce("turn", "result.turn").alias("turn"), (F.coalesce("slot", F.lit(0)) + 1).alias("slot"), "call_id",
-        F.when(~is_call, "orphan").when(F.col("cyclic"), "cyclic").when(F.array_size("errors") > 0, "invalid").when(F.col("result").isNull(), "no result").otherwise("ok").alias("status"),
+        F.when(~is_call, F.when(F.col("surplus"), "surplus").otherwise("orphan")).when(F.col("cyclic"), "cyclic").when(F.array_size("errors") > 0, "invalid").when(F.col("result").isNull(), "no result").otherwise("ok").alias("status"),
         "errors",
         _record(
             role=F.when(is_call, "tool_call").otherwise("tool"), id=F.col("call_id"), name=F.col("name"),
