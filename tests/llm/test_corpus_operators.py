@@ -206,6 +206,15 @@ def test_text_scores_add_up_and_beat_word_counts(spark, docs):
     assert context_mixing.score_texts(docs, F.lit(None).cast("boolean")).where("score < 0 and n_known = 0").count() == docs.count()
 
 
+def test_spelling_keeps_contexts_apart_in_a_large_vocabulary(spark):
+    # Made-up words: the last letters follow from the six before, which held-out texts have behind another beginning.
+    cores = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(60_000)]
+    words = [core + hashlib.md5(core.encode()).hexdigest()[:1] * 3 for core in cores]
+    rows = [(i, " ".join(("x" if i < 60 else "y") + w for w in words[i % 60 :: 60]), "") for i in range(63)]
+    scored = context_mixing.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < 60)
+    assert scored.where("not learned").agg(F.sum("score") / F.sum("n_tokens")).first()[0] > -16
+
+
 def test_long_words_cost_more_the_longer_they_are(spark):
     rows = [(i, prose(50), "") for i in range(20)] + [(100 + k, "".join(rng.choice("QXZ0123456789") for _ in range(k * 1000)), "") for k in (1, 2, 4)]
     score = {r.doc_id: r.score for r in context_mixing.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < 100).collect()}
