@@ -12,6 +12,7 @@ from ward_analytics.llm.line_winnowing import drop_repeated_lines
 from ward_analytics.llm.page_text import extract_text
 from ward_analytics.llm.piece_viterbi import PieceModel, encode_pieces, model_path
 from ward_analytics.llm.quality_votes import learn_voters, score_quality
+from ward_analytics.llm.source_mixing import count_copies
 from ward_analytics.llm.spaced_seeds import find_passages
 from ward_analytics.llm.syncmers import compare_with_next
 from ward_analytics.llm.wavelet_shards import read_shards, write_shards
@@ -73,3 +74,10 @@ def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar texts that each document belongs to, and its number of links."""
     return similar_groups(read(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 5, 2, 1, 5, 2, 1 and so on by name."""
+    weight = F.element_at(F.array(*map(F.lit, (5, 2, 1))), (F.col("place") % 3 + 1).cast("int"))
+    mixed = count_copies(read(spark, folder, "documents"), weight)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -53,8 +53,12 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def byte_map(separators: bytes = SPACES, lower: bool = True) -> np.ndarray:
-    """Table from byte to byte: separators become 0, ASCII capitals small letters."""
+    """Table from byte to byte: separators become 0, ASCII capitals small letters.
+
+    A zero byte of the text becomes 255, which UTF-8 never uses.
+    """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     if lower:
         table[65:91] += 32
     table[list(separators)] = 0
