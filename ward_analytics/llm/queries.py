@@ -15,6 +15,7 @@ from ward_analytics.llm.quality_votes import learn_voters, score_quality
 from ward_analytics.llm.source_mixing import count_copies
 from ward_analytics.llm.spaced_seeds import find_passages
 from ward_analytics.llm.syncmers import compare_with_next
+from ward_analytics.llm.token_alignment import measure_alignment
 from ward_analytics.llm.wavelet_shards import read_shards, write_shards
 
 
@@ -81,3 +82,9 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     weight = F.element_at(F.array(*map(F.lit, (5, 2, 1))), (F.col("place") % 3 + 1).cast("int"))
     mixed = count_copies(read(spark, folder, "documents"), weight)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the tokens of a byte-level and a SentencePiece tokenizer match in every document."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return measure_alignment(read(spark, folder, "documents"), tokenizer, model_path())
