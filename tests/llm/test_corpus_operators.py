@@ -189,7 +189,7 @@ def test_token_shards_hold_every_document_in_order(spark, docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     unique = docs.dropDuplicates(["doc_id"])
-    out = wavelet_shards.read_shards(spark, wavelet_shards.write_shards(unique, path)).orderBy("doc_id").collect()
+    out = wavelet_shards.read_shards(wavelet_shards.write_shards(unique, path)).orderBy("doc_id").collect()
     start, tokenizer = 0, Tokenizer.from_file(path)
     for row, doc in zip(out, unique.orderBy("doc_id").collect(), strict=True):
         ids = np.array([*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -254,5 +254,5 @@ def test_empty_tables_give_empty_results(spark, no_docs):
     assert chosen_path.similar_groups(no_docs).count() == 0
     assert line_winnowing.drop_repeated_lines(no_docs).count() == 0
     assert syncmers.compare_with_next(no_docs).count() == 0
-    assert wavelet_shards.read_shards(spark, wavelet_shards.write_shards(no_docs, path)).count() == 0
+    assert wavelet_shards.read_shards(wavelet_shards.write_shards(no_docs, path)).count() == 0
     assert context_mixing.score_texts(no_docs, F.lit(True)).count() == 0

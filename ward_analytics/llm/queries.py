@@ -58,7 +58,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of every document and return where each stands in the files."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return read_shards(spark, write_shards(read(spark, folder, "documents"), tokenizer))
+    return read_shards(write_shards(read(spark, folder, "documents"), tokenizer))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

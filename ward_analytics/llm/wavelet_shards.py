@@ -10,25 +10,25 @@ occurrence by opening a few blocks per plane.
 from __future__ import annotations
 
 import json
-import os
-import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window, functions as F
 
+from ward_analytics.llm.word_encoder import encoder_of
 from ward_analytics.sources.storage import job_dir
 
-MAGIC = b"WAVELET1"
+MAGIC = b"WAVELET2"
 BLOCK = 1 << 15
 SHARD_TOKENS = 1 << 22
-MAX_CACHED = 400_000
 END_ID = 0
 
 
@@ -41,7 +41,7 @@ class WaveletFile:
         size = struct.unpack_from("<Q", data, 8)[0]
         head = json.loads(data[16 : 16 + size])
         self.data, self.n, self.planes = memoryview(data)[16 + size :], head["n"], head["planes"]
-        self._docs = head["docs"]
+        self._docs, self._decompress = head["docs"], zstandard.ZstdDecompressor().decompress
 
     @staticmethod
     def pack(doc_ids: list, ids: list[np.ndarray]) -> bytes:
@@ -49,13 +49,13 @@ class WaveletFile:
         rest = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.uint32)
         if not len(rest) or rest.max() < 1 << 16:
             rest = rest.astype(np.uint16)
-        n, planes, parts, at = len(rest), [], [], 0
+        n, planes, parts, at, compress = len(rest), [], [], 0, zstandard.ZstdCompressor(level=1).compress
         for digit in range(int(rest.max()).bit_length() - 1 if n else -1, -1, -1):
             bits = (rest >> digit) & 1 != 0
             packed, ends, ones = np.packbits(bits), [], []
             for begin in range(0, len(packed), BLOCK // 8):
                 block = packed[begin : begin + BLOCK // 8]
-                parts.append(zlib.compress(block.tobytes(), 1))
+                parts.append(compress(block.tobytes()))
                 at += len(parts[-1])
                 ends.append(at)
                 ones.append(int(np.bitwise_count(block).sum()))
@@ -79,7 +79,7 @@ class WaveletFile:
     def _block(self, plane: int, block: int) -> np.ndarray:
         ends = self.planes[plane]["ends"]
         begin = ends[block - 1] if block else (self.planes[plane - 1]["ends"][-1] if plane else 0)
-        return np.frombuffer(zlib.decompress(self.data[begin : ends[block]]), np.uint8)
+        return np.frombuffer(self._decompress(self.data[begin : ends[block]]), np.uint8)
 
     def _ones(self, plane: int, at: int) -> int:
         """Ones before position ``at`` of a plane."""
@@ -141,60 +141,15 @@ class WaveletFile:
         return values
 
 
-#: Words as the tokenizer cuts them, for texts in which Python's character classes agree with its own.
-_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall
+def write_shards(docs: DataFrame, tokenizer: str, folder: str | None = None) -> DataFrame:
+    """Write the ids of all documents in ascending doc_id order; returns part, number, file and n, its number of ids.
 
-
-class WordEncoder:
-    """Encodes texts with the tokenizers library, each distinct word once.
-
-    A byte-level tokenizer never merges across the words of its split pattern,
-    so a text's ids are those of its words. Texts with characters that Python
-    classes differently go to the tokenizer whole.
-    """
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.cache: dict[str, bytes] = {}
-        odd = "".join(c for c in map(chr, [*range(0xD800), *range(0xE000, 0x10000)]) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-        # Two patterns, as one that reaches beyond 16-bit characters is searched a hundred times more slowly.
-        self.odd, self.rare = re.compile(f"[\x1c-\x1f{re.escape(odd)}]").search, re.compile("[\U00010000-\U0010ffff]").search
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [None if self.odd(t) or self.rare(t) else _WORDS(t) for t in texts]
-        new = set().union(*(w for w in words if w)) - self.cache.keys()
-        if len(self.cache) + len(new) > MAX_CACHED:
-            self.cache.clear()
-            new = set().union(*(w for w in words if w))
-        self.cache.update(zip(new, map(self._bytes, self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)), strict=True))
-        return [
-            np.frombuffer(self._bytes(self.tokenizer.encode(t, add_special_tokens=False)) if w is None else b"".join(map(self.cache.__getitem__, w)), np.uint32)
-            for t, w in zip(texts, words, strict=True)
-        ]
-
-    @staticmethod
-    def _bytes(encoding) -> bytes:
-        return np.array(encoding.ids, np.uint32).tobytes()
-
-
-@cache
-def encoder_of(path: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, so that words are encoded once."""
-    return WordEncoder(path)
-
-
-def write_shards(docs: DataFrame, tokenizer: str, folder: str | None = None) -> list[tuple[str, int]]:
-    """Write the ids of all documents in ascending doc_id order; returns each file and its number of ids, in order.
-
-    Every document ends with ``END_ID``; a null text has only that. Each task
-    writes files of about ``SHARD_TOKENS`` ids for its range of doc_ids, under
-    new names, so a repeated task leaves earlier files alone. ``folder`` must be
-    visible to all executors; by default it is a new one in the job's shared
-    folder. The list has one entry per file.
+    Sorted by (part, number), the files follow each other. Every document ends
+    with ``END_ID``; a null text has only that. Rows that share a doc_id are sorted
+    by text. Each task writes files of about ``SHARD_TOKENS`` ids for its range of
+    doc_ids, under new names, so that a repeated task leaves earlier files alone; the
+    list, stored in ``folder`` too, names those that count. ``folder`` must be visible
+    to all executors; by default it is a new one in the job's shared folder.
     """
     spark = docs.sparkSession
     folder = folder or job_dir(spark, "token-shards")
@@ -209,7 +164,7 @@ def write_shards(docs: DataFrame, tokenizer: str, folder: str | None = None) ->
             name = f"{uuid.uuid4().hex}.wavelet"
             with store.open_output_stream(f"{path}/{name}") as out:
                 out.write(WaveletFile.pack(names, ids))
-            return pa.RecordBatch.from_pydict({"first": pa.array([names[0]], pa.int64()), "number": pa.array([number], pa.int32()), "file": [f"{folder}/{name}"], "n": pa.array([size], pa.int64())})
+            return pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "number": pa.array([number], pa.int32()), "file": [f"{folder}/{name}"], "n": pa.array([size], pa.int64())})
 
         for batch in batches:
             for begin in range(0, len(batch), 500):
@@ -225,19 +180,28 @@ def write_shards(docs: DataFrame, tokenizer: str, folder: str | None = None) ->
             yield flush()
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.selectExpr("cast(doc_id as long) as doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-    files = ordered.mapInArrow(written, "first long, number int, file string, n long").collect()
-    files.sort(key=lambda f: (f.first is not None, f.first or 0, f.number))
-    return [(f.file, f.n) for f in files]
+    ordered = docs.selectExpr("cast(doc_id as long) as doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered.mapInArrow(written, "part int, number int, file string, n long").write.parquet(f"{folder}/files")
+    return spark.read.parquet(f"{folder}/files")
+
+
+def with_starts(files: DataFrame) -> DataFrame:
+    """``files`` with start, the number of ids in all files before.
+
+    Sums run within every part, and over one row for each part.
+    """
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    parts = files.groupBy("part").agg(F.sum("n").alias("size"))
+    parts = parts.select("part", F.coalesce(F.sum("size").over(before.orderBy("part")), F.lit(0)).alias("part_start"))
+    own = F.coalesce(F.sum("n").over(before.partitionBy("part").orderBy("number")), F.lit(0))
+    return files.withColumn("own", own).join(parts, "part").select(*files.columns, (F.col("part_start") + F.col("own")).alias("start"))
 
 
-def read_shards(spark, files: list[tuple[str, int]]) -> DataFrame:
-    """doc_id, start, n_tokens and ids_crc32 of every document in the files, read from them alone.
+def read_shards(files: DataFrame) -> DataFrame:
+    """doc_id, start, n_tokens and ids_crc32 of every document in the files of ``write_shards``, read from them alone.
 
     start counts the ids of all documents before it, over all files.
     """
-    starts = np.cumsum([0, *[n for _, n in files]]).tolist()
-    listed = spark.createDataFrame([(f, s) for (f, _), s in zip(files, starts[:-1], strict=True)], "file string, start long")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,4 +213,5 @@ def read_shards(spark, files: list[tuple[str, int]]) -> DataFrame:
                 crc = [zlib.crc32(ids[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(shard.doc_ids, pa.int64()), pa.array(at[:-1] + start), pa.array(np.diff(at)), pa.array(crc, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return listed.repartition(max(1, len(files))).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_starts(files).select("file", "start").repartition(parts).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
