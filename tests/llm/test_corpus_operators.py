@@ -6,9 +6,12 @@ All texts here are made up for the tests, deliberately odd ones included.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -25,12 +28,19 @@ def prose(n: int) -> str:
     return " ".join(rng.choice(WORDS) for _ in range(n))
 
 
+@pytest.fixture(autouse=True)
+def own_numbers():
+    """Every test draws the same numbers, whichever ran before it."""
+    rng.seed(11)
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
+    rng.seed(12)
     base = prose(200)
     near = base.split()
     near[50] = "changed"
-    texts = [prose(rng.randint(1, 300)) for _ in range(30)] + [base, base, " ".join(near), None, "", "\n", "é漢字 😀", "x" * 5000]
+    texts = [prose(rng.randint(1, 300)) for _ in range(30)] + [base, base, " ".join(near), None, "", "\n", "é漢字 😀", "x" * 5000, "one <|endoftext|> two", "a\x00b  c"]
     rows = [(i, t, "extra") for i, t in enumerate(texts)] + [(0, texts[0], "extra")]
     return spark.createDataFrame(rows, SCHEMA)
 
@@ -207,12 +217,29 @@ def test_text_scores_add_up_and_beat_word_counts(spark, docs):
 
 
 def test_spelling_keeps_contexts_apart_in_a_large_vocabulary(spark):
-    # Made-up words: the last letters follow from the six before, which held-out texts have behind another beginning.
-    cores = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(60_000)]
-    words = [core + hashlib.md5(core.encode()).hexdigest()[:1] * 3 for core in cores]
-    rows = [(i, " ".join(("x" if i < 60 else "y") + w for w in words[i % 60 :: 60]), "") for i in range(63)]
-    scored = context_mixing.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < 60)
-    assert scored.where("not learned").agg(F.sum("score") / F.sum("n_tokens")).first()[0] > -16
+    # Made-up words: the last letters follow from the six before, which stand behind three beginnings. Held-out texts
+    # have another beginning, and some of them the endings of other words.
+    cores = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(20_000)]
+    ends = [hashlib.md5(core.encode()).hexdigest()[:1] * 3 for core in cores]
+    rows = [(i, " ".join("xzw"[i % 3] + c + e for c, e in zip(cores[i // 3 :: 20], ends[i // 3 :: 20], strict=True)), "") for i in range(60)]
+    rows += [(60 + i, " ".join("y" + c + e for c, e in zip(cores[i::20], ends[i + (i > 2) :: 20], strict=False)), "") for i in range(6)]
+    scored = context_mixing.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < 60).where("not learned")
+    true, false = [r[1] for r in scored.groupBy(F.col("doc_id") > 62).agg(F.sum("score") / F.sum("n_tokens")).orderBy(F.col("doc_id") > 62).collect()]
+    assert true > false + 1.5, (true, false)
+
+
+def test_word_counts_of_scores_equal_counting_by_hand(spark):
+    # Made-up texts, one with a zero byte inside a word and one with white space that separates no words.
+    texts = ["a b\tB a", "a\x00b c", None, "", "c\u00a0d A", "  b  "] + [prose(30) for _ in range(6)]
+    learned = [i % 3 != 1 for i in range(len(texts))]
+    words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for t in texts]
+    counts = Counter(w for own, learns in zip(words, learned, strict=True) if learns for w in own)
+    total, distinct = sum(counts.values()), len(counts)
+    table = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    for r in context_mixing.score_texts(table, F.col("doc_id") % 3 != 1).collect():
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words[r.doc_id])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words[r.doc_id]), sum(w in counts for w in words[r.doc_id]), total)
+        assert r.base_score == pytest.approx(base)
 
 
 def test_long_words_cost_more_the_longer_they_are(spark):
