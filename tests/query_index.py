@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from ward_analytics.plans import admissions, crowding, extracts, quality, reports, stays, trends
+from ward_analytics.plans import admissions, crowding, extracts, pivots, quality, reports, stays, trends
 
-MODULES = (reports, stays, admissions, trends, quality, crowding, extracts)
+MODULES = (reports, stays, admissions, trends, quality, crowding, extracts, pivots)
 
 
 def query_function(name: str):

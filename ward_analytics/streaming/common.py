@@ -4,24 +4,23 @@ Streams read the extract's Parquet folders with the declared schema; each
 query keeps its progress in a checkpoint folder, so a stopped job resumes
 where it left off without losing or repeating input.
 
-A :class:`BucketedTable` is a Parquet table keyed by one column and split into
-a fixed number of hash buckets (one partition folder each). Replacing the rows
-of some keys rewrites only the buckets holding them, with Spark's dynamic
-partition overwrite; rewriting a bucket from the same input always produces the
-same files, so replaying a micro-batch after a failure changes nothing.
+A :class:`BucketedTable` is a versioned table keyed by one column and split into
+a fixed number of hash buckets. Replacing the rows of some keys writes only the
+buckets holding them, and publishes them as a new version; a job that dies before
+that leaves the rows of all earlier batches as they were.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ward_analytics.schema import SCHEMAS
 from ward_analytics.sources.tables import _table_path
+from ward_analytics.sources.versions import VersionedTable
 
 BUCKET = "bucket"
 
@@ -66,48 +65,30 @@ def bucket_of(key: Column | str, buckets: int) -> Column:
 
 
 class BucketedTable:
-    """A Parquet table keyed by ``key``, partitioned into ``buckets`` hash buckets."""
+    """A versioned table keyed by ``key``, split into ``buckets`` hash buckets."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
         self.key = key
         self.buckets = buckets
-        self.stored_schema = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        self.stored = VersionedTable(spark, path, T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())]))
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """Stored rows (optionally only some buckets, pruned to those folders), with ``bucket``."""
-        empty = self.spark.createDataFrame([], self.stored_schema)
-        try:
-            df = self.spark.read.schema(self.stored_schema).parquet(self.path)
-        except AnalysisException:
-            return empty
-        if buckets is not None:
-            df = df.filter(F.col(BUCKET).isin(buckets))
-        return df
+        """Stored rows (optionally only some buckets, read from their folders alone), with ``bucket``."""
+        return self.stored.read(parts=buckets)
 
     def table(self) -> DataFrame:
         """The stored rows without the bucket column."""
         return self.read().drop(BUCKET)
 
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Overwrites exactly the buckets present in ``rows`` (which carry ``bucket``).
+    def replace_buckets(self, rows: DataFrame, step: int | None = None) -> None:
+        """Publishes ``rows`` (which carry ``bucket``) in place of exactly the buckets present in them.
 
-        The new contents are checkpointed first (to the shared checkpoint
-        folder), so the write never reads the files it replaces.
+        A ``step`` whose version is the newest isn't repeated.
         """
-        stable = rows.select(*[f.name for f in self.stored_schema.fields]).checkpoint(eager=True)
-        (
-            stable.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        self.stored.replace(rows.select(*self.stored.schema.fieldNames()), BUCKET, step)
 
 
 def touched_buckets(df: DataFrame) -> list[int]:

@@ -11,7 +11,6 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +20,7 @@ from ward_analytics.plans import trends
 from ward_analytics.schema import ADMISSIONS, TRANSFERS, Period, months_between
 from ward_analytics.sources.storage import job_dir
 from ward_analytics.sources.tables import HospitalTables
+from ward_analytics.sources.versions import VersionedTable
 from ward_analytics.streaming.common import (
     BucketedTable,
     run_available,
@@ -66,18 +66,6 @@ def transfers_stream_ingest(
     return spark.read.schema(TRANSFERS).parquet(f"{target}/transfers")
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
-def _stored(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    """The stored result table, or an empty one if no batch has written it yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def discharges_per_day_stream(
     spark: SparkSession,
     source: str,
@@ -95,10 +83,10 @@ def discharges_per_day_stream(
     period = Period.of(first_day, last_day)
     target = _target(spark, target, "discharges_per_day_stream")
     counts = trends.discharge_days(stream_table(spark, source, "admissions", max_files_per_trigger), period.start, period.end)
-    path = f"{target}/discharges"
+    stored = VersionedTable(spark, f"{target}/discharges", "day date, discharges bigint")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch, path)
+        stored.overwrite(batch, batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -106,9 +94,8 @@ def discharges_per_day_stream(
         .foreachBatch(store)
     )
     run_available(writer)
-    stored = _stored(spark, "day date, discharges bigint", path)
     days = trends.calendar_days(spark, period.start, period.end)
-    return days.join(stored, "day", "left").select(
+    return days.join(stored.read(), "day", "left").select(
         "day", F.coalesce("discharges", F.lit(0)).cast("long").alias("discharges")
     )
 
@@ -131,10 +118,10 @@ def admissions_by_insurer_stream(
     stream = stream_table(spark, source, "admissions", max_files_per_trigger)
     insurers = HospitalTables(spark, source).insurers
     counts = trends.monthly_insurer_counts(stream, insurers, months)
-    path = f"{target}/counts"
+    stored = VersionedTable(spark, f"{target}/counts", "month date, insurer_name string, admissions bigint")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch, path)
+        stored.overwrite(batch, batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -142,7 +129,7 @@ def admissions_by_insurer_stream(
         .foreachBatch(store)
     )
     run_available(writer)
-    return _stored(spark, "month date, insurer_name string, admissions bigint", path)
+    return stored.read()
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:
@@ -240,7 +227,7 @@ class SegmentStore:
         if not buckets:
             return []
         log = self.log.read(buckets).filter(F.col("batch_id") != F.lit(batch_id)).unionByName(incoming)
-        self.log.replace_buckets(log)
+        self.log.replace_buckets(log, batch_id)
         entries = self.log.read(buckets).select(*[f.name for f in TRANSFERS.fields])
         self.segments.replace_buckets(self.segments.with_bucket(with_next_transfer(entries)))
         return buckets
@@ -298,7 +285,7 @@ def occupancy_monthly_incremental(
     months = trends.month_range(first_month, last_month)
     tables = HospitalTables(spark, source)
     store = SegmentStore(spark, target, buckets)
-    result_path = f"{target}/monthly"
+    monthly = VersionedTable(spark, f"{target}/monthly", MONTHLY_SCHEMA)
     every_month = [m for m in months_between(months.start, months.end)]
 
     def months_of(segs: DataFrame, admission_ids: DataFrame) -> DataFrame:
@@ -320,10 +307,7 @@ def occupancy_monthly_incremental(
         if not touched:
             return
         fresh = trends.occupancy_for_segments(store.table(tables.admissions), tables, months, only_months=touched)
-        stored = _stored(spark, MONTHLY_SCHEMA, result_path)
-        kept = stored.filter(~F.col("month").isin(touched))
-        combined = kept.unionByName(fresh).checkpoint(eager=True)
-        _overwrite(combined, result_path)
+        monthly.overwrite(monthly.read().filter(~F.col("month").isin(touched)).unionByName(fresh), batch_id)
 
     writer = (
         stream_table(spark, source, "transfers", max_files_per_trigger)
@@ -331,4 +315,4 @@ def occupancy_monthly_incremental(
         .foreachBatch(apply)
     )
     run_available(writer)
-    return _stored(spark, MONTHLY_SCHEMA, result_path)
+    return monthly.read()
