@@ -14,6 +14,7 @@ usual counterpart. The most frequent pairs are sent to all tasks, up to
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -24,7 +25,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ward_analytics.llm.frequency import frequent_from
-from ward_analytics.llm.word_encoder import WordEncoder, encoder_of
 from ward_analytics.sources.storage import job_dir
 
 MAX_REMEMBERED = 400_000
@@ -50,14 +50,46 @@ class Vocabulary:
         return [data[i:j] for i, j in zip(ends, ends[1:], strict=False)]
 
 
+class ByteEncoder:
+    """A byte-level tokenizer file, read for the tiktoken library, which encodes whole texts fast.
+
+    ``table`` has the bytes of every id. Special tokens inside a text are ordinary text.
+    """
+
+    #: How texts are cut into words before their bytes are merged.
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def __init__(self, path: str) -> None:
+        from tiktoken import Encoding
+
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        # The file writes each byte as one visible character.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [b for b in range(256) if b not in visible]
+        byte_of = {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(others)}
+        merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+        # Earlier merges go first, so tokens are ranked by them, and ranks translated to ids.
+        ranked = list(dict.fromkeys([*byte_of, *merged]))
+        spelled = {token: bytes(map(byte_of.__getitem__, token)) for token in ranked}
+        self.encoding = Encoding("ranked", pat_str=self.PATTERN, mergeable_ranks={spelled[t]: k for k, t in enumerate(ranked)}, special_tokens={})
+        self.ids = np.array([model["vocab"][t] for t in ranked], np.uint32)
+        self.table = [b""] * (max(model["vocab"].values()) + 1)
+        for token in ranked:
+            self.table[model["vocab"][token]] = spelled[token]
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.ids[self.encoding.encode_to_numpy(text, disallowed_special=())]
+
+
 class Aligner:
-    """Aligns the tokens of the files ``a`` (tokenizers library) and ``b`` (SentencePiece)."""
+    """Aligns the tokens of the files ``a`` (byte-level) and ``b`` (SentencePiece)."""
 
     def __init__(self, a: str, b: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
-        self.a, self.b = encoder_of(a, special=False), SentencePieceProcessor(model_file=b)
-        self.words_a = Vocabulary(vocabulary_bytes(self.a))
+        self.a, self.b = ByteEncoder(a), SentencePieceProcessor(model_file=b)
+        self.words_a = Vocabulary(self.a.table)
         self.words_b = Vocabulary([piece_bytes(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())])
         # All parts of a written group: ids of A before a comma, then before a bar, then those of B before a comma or semicolon.
         n_a, n_b = len(self.words_a.size), len(self.words_b.size)
@@ -69,13 +101,13 @@ class Aligner:
         self.groups: list[str] = []
         self.links, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
-    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray]:
-        """Numbers of tokens of each kind and the groups of every text, then the text and the pair of ids of every link.
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of tokens of each kind and the groups of every text, then text, pair of ids and number of the different links.
 
         Texts whose tokens don't spell them have none.
         """
         texts = [t or "" for t in texts]
-        own_a, own_b = self.a.encode([f" {t}" for t in texts]), [np.array(ids, np.uint32) for ids in self.b.encode(texts, num_threads=1)]
+        own_a, own_b = [self.a.encode(f" {t}") for t in texts], [np.array(ids, np.uint32) for ids in self.b.encode(texts, num_threads=1)]
         fits = [bool(t) and x == y == f" {t}".encode() for t, x, y in zip(texts, self.words_a.spell(own_a), self.words_b.spell(own_b), strict=True)]
         n_a, n_b = (np.array([len(ids) if fit else 0 for ids, fit in zip(own, fits, strict=True)]) for own in (own_a, own_b))
         a, b = (np.concatenate([np.zeros(0, np.uint32), *(ids for ids, fit in zip(own, fits, strict=True) if fit)]) for own in (own_a, own_b))
@@ -86,7 +118,14 @@ class Aligner:
         groups = ["".join(written[i:j])[:-1] for i, j in zip(bounds, bounds[1:], strict=False)]
         size = self.ends[windows + 1] - self.ends[windows]
         links = self.links[np.arange(size.sum()) + np.repeat(self.ends[windows] - np.cumsum(size) + size, size)]
-        return n_a, n_b, groups, np.repeat(np.repeat(np.arange(len(texts)), np.diff(bounds)), size), links
+        # Text and ids in one number, as those are sorted several times faster.
+        n_ids = len(self.words_b.size)
+        span = len(self.words_a.size) * n_ids
+        owner = np.repeat(np.repeat(np.arange(len(texts)), np.diff(bounds)), size)
+        ordered = np.sort(owner * span + (links >> 32) * n_ids + (links & 0xFFFFFFFF))
+        new = np.flatnonzero(np.diff(ordered, prepend=-1))
+        owner, pair = np.divmod(ordered[new], span)
+        return n_a, n_b, groups, owner, pair // n_ids << 32 | pair % n_ids, np.diff(np.append(new, len(ordered)))
 
     def _windows(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of every window, and its first token of A."""
@@ -133,18 +172,6 @@ class Aligner:
         self.links, self.ends = np.concatenate([self.links, links]), np.concatenate([self.ends, self.ends[-1] + np.searchsorted(ends, ends_a[last]) + 1])
 
 
-def vocabulary_bytes(encoder: WordEncoder) -> list[bytes]:
-    """The bytes of every id of a byte-level vocabulary, whose files write each byte as one visible character."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in visible]
-    byte_of = {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(others)}
-    vocabulary = encoder.tokenizer.get_vocab(with_added_tokens=False)
-    table = [b""] * (max(vocabulary.values()) + 1)
-    for token, number in vocabulary.items():
-        table[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-    return table
-
-
 def piece_bytes(piece: str, is_byte: bool) -> bytes:
     return bytes([int(piece[3:5], 16)]) if is_byte else piece.replace("▁", " ").encode()
 
@@ -172,15 +199,12 @@ def align_tokens(docs: DataFrame, a: str, b: str) -> DataFrame:
         for whole in batches:
             for at in range(0, len(whole), _SLICE):
                 batch = whole.slice(at, _SLICE)
-                n_a, n_b, groups, owner, links = aligner.align(batch.column("text").to_pylist())
-                order = np.lexsort((links, owner))
-                owner, links = owner[order], links[order]
-                new = np.flatnonzero(np.concatenate([[True], (links[1:] != links[:-1]) | (owner[1:] != owner[:-1])])[: len(links)])
-                ends = np.searchsorted(owner[new], np.arange(len(batch) + 1)).astype(np.int32)
+                n_a, n_b, groups, owner, pairs, times = aligner.align(batch.column("text").to_pylist())
+                ends = np.searchsorted(owner, np.arange(len(batch) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("row"), batch.column("doc_id"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
                     pa.array([g.count(";") + 1 if g else 0 for g in groups], pa.int64()), pa.array(groups),
-                    *(pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (links[new], np.diff(np.append(new, len(links))))),
+                    *(pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (pairs, times)),
                 ], ["row", "doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
