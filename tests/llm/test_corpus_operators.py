@@ -164,6 +164,27 @@ def test_page_text_keeps_the_article_only():
     assert page_text.content_lines("") == [] and page_text.content_lines("<p>unclosed <b>text") == ["unclosed text"]
 
 
+def test_page_text_keeps_what_an_article_is_about():
+    # A made-up article whose ids and lists look like those of menus and notices.
+    text = "Enough words to make this paragraph read like the text of an article, and a few more. " * 2
+    page = f"""<body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p>{text}</p>
+        <h2 id="privacy">Privacy</h2><p>{text}</p><section id="search-methods"><h3 id=social-impact>Methods</h3><p>{text}</p></section>
+        <p class=notice>We use cookies<p>{text}<ul><li class=ad>Buy now<li><a href=1>First reference</a><li><a href=2>Second reference</a><li><a href=3>Third reference</a></ul>
+        <section id=comments><p>{text}</p></section></article><footer>Imprint</footer></body>"""
+    own = text.strip()
+    assert page_text.content_lines(page) == [
+        "Title", own, "Privacy", own, "Methods", own, own, "First reference", "Second reference", "Third reference"
+    ]
+
+
+def test_page_text_of_odd_tables(spark):
+    long = "<article>" + "<p>" + "A long page of many words. " * 20_000 + "</p></article>"
+    rows = [(1, None, None, "x"), (1, "u", "", "x"), (None, "u", long, "x"), (None, "u", long, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    assert sorted(r.n_chars for r in page_text.extract_text(pages).collect()) == [0, 0, 539_999, 539_999]
+    assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_page_text_keeps_nested_parts_of_an_article():
     # Made-up pages: a heading beside the text's own element, and a long section beside a short one.
     menu = "<div><a href=/a>Home</a></div><div><a href=/b>News</a></div><div><a href=/c>Contact</a></div>" * 3

@@ -36,6 +36,12 @@ BOILERPLATE = re.compile(
     r"signup|skip|social|sponsor\w*|subscri\w+|toolbar|widget)(?:[-_].*|\d*)?",
     re.IGNORECASE,
 )
+#: Ids of sections in an article that are not part of it. Others name what a section is about, whatever the word.
+EMBEDDED = re.compile(
+    r"(?:(?:reader|user|post|article)[-_]?)?(?:comments?|commentlist|disqus(?:_thread)?|replies|respond|recommended|related(?:[-_](?:posts|articles|links))?|newsletter|share|side-?bar)",
+    re.IGNORECASE,
+)
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 SMOOTHING = 1.5
 
 
@@ -53,6 +59,7 @@ class PageLines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
+            self.close_implied(tag)
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
         self.tags += 1
@@ -64,6 +71,19 @@ class PageLines(HTMLParser):
         if tag in BLOCKS or tag in NEVER_TEXT or attrs:
             self.push(tag, self.is_boilerplate(tag, attrs))
 
+    def close_implied(self, tag: str) -> None:
+        """A paragraph ends where the next block begins, a list item where the next one does, with or without an end tag."""
+        for depth in range(len(self.open) - 1, -1, -1):
+            other = self.open[depth][0]
+            if other == "p" or other == tag == "li":
+                self.leave(depth)
+            elif other in BLOCKS:
+                break
+
+    def leave(self, depth: int) -> None:
+        self.skipped -= sum(skip for _, _, skip in self.open[depth:])
+        del self.open[depth:]
+
     def push(self, tag: str, skip: bool) -> None:
         self.elements += 1
         self.open.append((tag, self.elements, skip))
@@ -76,15 +96,19 @@ class PageLines(HTMLParser):
             return True
         if tag in ("html", "body", "article", "main"):
             return tag == "article" and any(k == "class" and re.search(r"\bcomment", v or "", re.IGNORECASE) for k, v in attrs)
+        in_article = any(t in ("article", "main") for t, _, _ in self.open)
         if tag == "header":
-            return not any(t in ("article", "main") for t, _, _ in self.open)
+            return not in_article
         for name, value in attrs:
             value = value or ""
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES:
                 return True
             if name == "style" and re.search(r"display\s*:\s*none", value, re.IGNORECASE):
                 return True
-            if name in ("class", "id") and any(map(BOILERPLATE.fullmatch, value.split())):
+            if name == "id" and in_article and (tag in HEADINGS or tag == "section"):
+                if tag == "section" and EMBEDDED.fullmatch(value):
+                    return True
+            elif name in ("class", "id") and any(map(BOILERPLATE.fullmatch, value.split())):
                 return True
         return False
 
@@ -96,8 +120,7 @@ class PageLines(HTMLParser):
         self.links = max(0, self.links - (tag == "a"))
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
-                self.skipped -= sum(skip for _, _, skip in self.open[depth:])
-                del self.open[depth:]
+                self.leave(depth)
                 break
             if tag not in BLOCKS and self.open[depth][0] in BLOCKS:
                 break
@@ -131,6 +154,8 @@ def content_lines(html: str) -> list[str]:
     shared = set.intersection(*around) if around else set()
     region = min(shared & parser.articles, default=max(shared, default=None))  # numbered from the outside inwards
     inside = [line for line in lines if region is None or region in line[3]]
+    if region in parser.articles:
+        return [line[0] for line in inside]  # lists of links in an article are references
     linked = [2 * part > len(text) for text, part, _, _ in inside] + [False] * 2
     menu = [linked[i] and any(all(linked[k] for k in range(max(0, j), j + 3)) for j in range(i - 2, i + 1) if j >= 0) for i in range(len(inside))]
     return [line[0] for line, skip in zip(inside, menu, strict=True) if not skip]
