@@ -304,3 +304,27 @@ def test_empty_tables_give_empty_results(spark, no_docs):
     assert syncmers.compare_with_next(no_docs).count() == 0
     assert wavelet_shards.read_shards(wavelet_shards.write_shards(no_docs, path)).count() == 0
     assert context_mixing.score_texts(no_docs, F.lit(True)).count() == 0
+
+
+def test_runs_of_blanks_get_the_ids_of_the_library():
+    from sentencepiece import SentencePieceProcessor
+
+    path = piece_viterbi.model_path()
+    texts = [" " * n for n in (1, 2, 3, 17, 18, 40, 100_000)] + ["a   b" + " " * 33 + "c  ", "  x"]
+    model, library = piece_viterbi.PieceModel.load(path), SentencePieceProcessor(model_file=path)
+    assert [ids.tolist() for ids in model.encode(texts)] == library.encode(texts)
+
+
+def test_repeated_rows_and_own_columns(spark, docs):
+    doubled = docs.unionByName(docs)
+    assert syncmers.compare_with_next(doubled.repartition(8)).count() == doubled.count()
+    once = line_winnowing.drop_repeated_lines(docs)
+    assert line_winnowing.drop_repeated_lines(once).columns == once.columns
+
+
+def test_arguments_may_have_several_types_and_fixed_values(spark):
+    schema = {"properties": {"x": {"type": ["integer", "null"]}, "unit": {"type": "string", "enum": ["m", "km"]}}}
+    given = ['{"x": null, "unit": "km"}', '{"x": 1}', '{"x": "1", "unit": "mile"}']
+    table = spark.createDataFrame([(i, a) for i, a in enumerate(given)], "i int, a string")
+    errors = table.select("i", tool_calls.argument_errors(F.lit("go"), F.col("a"), {"go": schema}).alias("e")).orderBy("i").collect()
+    assert [r.e for r in errors] == [[], [], ["unit: not one of the allowed values", "x: not of type integer or null"]]

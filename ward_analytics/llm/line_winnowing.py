@@ -73,7 +73,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later repeats of passages of ``min_words`` words or more cut out of ``text``.
 
-    All rows and columns stay; n_lines_dropped is added. Null and empty texts
+    All rows and columns stay; n_lines_dropped is added, in place of a column of that name. Null and empty texts
     are unchanged, and a text that only repeats others becomes empty.
     """
     gone = repeated_lines(docs, min_words).select(F.struct("doc_id", "text_hash").alias("_of"), F.col("lines").alias("_gone"))
@@ -82,6 +82,6 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     text = F.when(F.col("_gone").isNull(), F.col("_row.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     joined = docs.select(F.struct("*").alias("_row")).join(gone, (F.col("_row.doc_id") == F.col("_of.doc_id")) & (F.xxhash64("_row.text") == F.col("_of.text_hash")), "left")
     return joined.select(
-        *[text.alias(c) if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in docs.columns],
+        *[text.alias(c) if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c != "n_lines_dropped"],
         F.coalesce(F.array_size("_gone"), F.lit(0)).alias("n_lines_dropped"),
     )

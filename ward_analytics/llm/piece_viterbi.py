@@ -16,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -116,14 +117,29 @@ class PieceModel:
 
     def merge(self, text: str, down_to: int = 1) -> list[str]:
         """Merge the characters of ``text`` pair by pair, best score first, then leftmost."""
-        parts = list(text)
-        while len(parts) > down_to:
-            ways = [(-self.scores[i], k) for k in range(len(parts) - 1) if (i := self.by_text.get(parts[k] + parts[k + 1])) is not None]
-            if not ways:
-                break
-            k = min(ways)[1]
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return parts
+        parts, n = list(text), len(text)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        ways: list[tuple[float, int, str]] = []
+
+        def offer(k: int) -> None:
+            if k >= 0 and after[k] < n and (i := self.by_text.get(both := parts[k] + parts[after[k]])) is not None:
+                heappush(ways, (-self.scores[i], k, both))
+
+        for k in range(n):
+            offer(k)
+        left = n
+        while ways and left > down_to:
+            _, k, both = heappop(ways)
+            other = after[k]
+            if not parts[k] or other >= n or parts[k] + parts[other] != both:
+                continue  # one of the two was merged since
+            parts[k], parts[other], after[k] = both, "", after[other]
+            if after[k] < n:
+                before[after[k]] = k
+            left -= 1
+            offer(before[k])
+            offer(k)
+        return [p for p in parts if p]
 
     def pair_keys(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return mix(a.astype(np.uint64) << np.uint64(32) | b.astype(np.uint64))

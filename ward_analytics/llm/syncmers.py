@@ -137,9 +137,9 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     last, rows = None, []
     for batch in batches:
-        for place, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-            this = (place, doc_id, text, as_text(slots(text)))
-            if last and last[0] == place:
+        for place, extra, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            this = (place, doc_id, text, as_text(slots(text)), extra)
+            if last and last[0] == place and not last[4]:
                 edited = edit_to_next(last[2], text)
                 edited_print = as_text(slots(edited))
                 rows.append((last[1], len(last[2]), hashlib.sha256(edited.encode()).hexdigest(), last[3], edited_print, likeness(last[3], edited_print), likeness(last[3], this[3])))

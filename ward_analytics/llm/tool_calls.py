@@ -7,6 +7,8 @@ schemas and written as canonical JSON: sorted keys, no spare white space.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 CALL = ["conv_id", "call_id"]
@@ -23,7 +25,7 @@ def argument_errors(name: Column, arguments: Column, tools: dict[str, dict]) ->
     """What is wrong with the arguments of a call, sorted; empty if nothing is.
 
     ``tools`` maps a tool's name to its parameters as a JSON schema object with
-    ``properties`` (each with a ``type``), ``required`` and ``additionalProperties``.
+    ``properties`` (each with a ``type`` or a list of them, and an ``enum``), ``required`` and ``additionalProperties``.
     """
     given = F.from_json(arguments, "map<string,variant>")
     keys = F.map_keys(given)
@@ -34,7 +36,11 @@ def argument_errors(name: Column, arguments: Column, tools: dict[str, dict]) ->
         for key, value in properties.items():
             if "type" in value:
                 kind = F.schema_of_variant(F.element_at(given, F.lit(key)))
-                found.append(F.when(~kind.rlike(f"^({JSON_TYPES[value['type']]})$"), F.lit(f"{key}: not of type {value['type']}")))
+                types = [value["type"]] if isinstance(value["type"], str) else value["type"]
+                found.append(F.when(~kind.rlike(f"^({'|'.join(JSON_TYPES[t] for t in types)})$"), F.lit(f"{key}: not of type {' or '.join(types)}")))
+            if "enum" in value:
+                allowed = [json.dumps(v, sort_keys=True, separators=(",", ":"), ensure_ascii=False) for v in value["enum"]]
+                found.append(F.when(~F.to_json(F.element_at(given, F.lit(key))).isin(allowed), F.lit(f"{key}: not one of the allowed values")))
         extra = F.array()
         if not schema.get("additionalProperties", True):
             extra = F.transform(F.array_except(keys, F.array(*map(F.lit, properties)).cast("array<string>")), lambda k: F.concat(k, F.lit(": unknown")))
