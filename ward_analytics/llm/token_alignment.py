@@ -100,6 +100,8 @@ class Aligner:
         self.windows: defaultdict[bytes, int] = defaultdict(count().__next__)
         self.groups: list[str] = []
         self.links, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        # Windows of one token each, the most frequent kind, are looked up all at once.
+        self.pairs, self.pair_windows = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of tokens of each kind and the groups of every text, then text, pair of ids and number of the different links.
@@ -135,17 +137,26 @@ class Aligner:
             cuts.append((at, (np.cumsum(words.size[ids]) - words.size[ids])[at]))
         (at_a, starts_a), (at_b, starts_b) = cuts
         _, shared_a, shared_b = np.intersect1d(starts_a, starts_b, assume_unique=True, return_indices=True)
-        first = at_a[shared_a]
-        cuts_a, cuts_b = (4 * first).tolist(), (4 * at_b[shared_b]).tolist()
-        # Marked ids of B keep two windows apart whose ids follow each other alike.
-        raw_a, raw_b = a.tobytes(), (b | _B).tobytes()
+        first, first_b = at_a[shared_a], at_b[shared_b]
         if len(self.windows) > MAX_REMEMBERED:
             self._forget()
-        known = len(self.windows)
+        after, after_b = np.append(first[1:], len(a)), np.append(first_b[1:], len(b))
+        pairs = np.where((after - first == 1) & (after_b - first_b == 1), a[first].astype(np.int64) << 32 | b[first_b], -1)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), max(len(self.pairs) - 1, 0))
+        known = self.pairs[at] == pairs if len(self.pairs) else np.zeros(len(pairs), bool)
+        numbers = np.where(known, self.pair_windows[at], -1) if len(self.pairs) else np.full(len(pairs), -1)
+        rest = np.flatnonzero(~known)
+        # Marked ids of B keep two windows apart whose ids follow each other alike.
+        raw_a, raw_b, before = a.tobytes(), (b | _B).tobytes(), len(self.windows)
+        cuts = [(4 * x[rest]).tolist() for x in (first, after, first_b, after_b)]
         # A window that has no number yet gets the next one here.
-        keys = (raw_a[i:j] + raw_b[k:m] for i, j, k, m in zip(cuts_a, [*cuts_a[1:], len(raw_a)], cuts_b, [*cuts_b[1:], len(raw_b)], strict=True))
-        numbers = np.fromiter(map(self.windows.__getitem__, keys), np.int64)
-        self._learn(list(islice(reversed(self.windows), len(self.windows) - known))[::-1])
+        keys = [raw_a[i:j] + raw_b[k:m] for i, j, k, m in zip(*cuts, strict=True)]
+        numbers[rest] = np.fromiter(map(self.windows.__getitem__, keys), np.int64, len(keys))
+        self._learn(list(islice(reversed(self.windows), len(self.windows) - before))[::-1])
+        new, at = np.unique(pairs[rest], return_index=True)
+        pairs, found = np.concatenate([self.pairs, new[new >= 0]]), np.concatenate([self.pair_windows, numbers[rest][at][new >= 0]])
+        order = np.argsort(pairs)
+        self.pairs, self.pair_windows = pairs[order], found[order]
         return numbers, first
 
     def _learn(self, windows: list[bytes]) -> None:
@@ -156,7 +167,9 @@ class Aligner:
         a, b = ids[ids < _B], ids[ids >= _B] ^ _B
         ends_a, ends_b = np.cumsum(self.words_a.size[a]), np.cumsum(self.words_b.size[b])
         # Between two neighbouring ends, of whichever kind, lies what one token of A and one of B share.
-        ends, shared = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b, assume_unique=True)
+        ends = np.sort(np.concatenate([ends_a, ends_b]))
+        twice = np.diff(ends, prepend=0) == 0
+        ends, shared = ends[~twice], ends[twice]
         links = a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(ends_b, ends)]
         group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
         # In a written group, its ids of B stand behind those of A.
