@@ -49,3 +49,13 @@ def count_by_insurer_name(df: DataFrame, fold_case: bool = False, keys: tuple[st
     if fold_case:
         name = F.lower(name)
     return df.groupBy(*keys, name.alias("insurer_name")).agg(F.count("admission_id").alias("admissions"))
+
+
+def count_by_collated_name(df: DataFrame, collation: str) -> DataFrame:
+    """Admissions per insurer name, names that ``collation`` holds equal made one, in its order.
+
+    The smallest spelling stands for all. Accepts Spark's collation names, such as ``es_CI_AI``.
+    """
+    name = rtrim_spaces("insurer_name")
+    same = df.groupBy(F.collate(name, collation).alias("_same")).agg(F.min(name).alias("insurer_name"), F.count("admission_id").alias("admissions"))
+    return same.orderBy(F.col("_same").asc_nulls_first()).drop("_same")

@@ -60,17 +60,26 @@ def discharges_on_day(spark: SparkSession, source: str, day: dt.date | str = DIS
     return adm.discharged_on(HospitalTables(spark, source).admissions, day)
 
 
-def _admissions_by_insurer(spark, source, period, fold_case: bool) -> DataFrame:
+def _admissions_by_insurer(spark, source, period, fold_case: bool, collation: str | None = None) -> DataFrame:
     t = HospitalTables(spark, source)
     period = _period(period, INSURER_PERIOD)
     begun = adm.admitted_between(t.admissions.select("admission_id", "insurer_id", "admit_date"), period)
-    counts = adm.count_by_insurer_name(adm.with_insurer(begun, t.insurers), fold_case=fold_case)
+    named = adm.with_insurer(begun, t.insurers)
+    if collation:
+        return adm.count_by_collated_name(named, collation)
+    counts = adm.count_by_insurer_name(named, fold_case=fold_case)
     return counts.orderBy(F.col("insurer_name").asc_nulls_first())
 
 
-def admissions_by_insurer(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
-    """Admissions begun in the period per insurer name (trailing spaces removed), name order."""
-    return _admissions_by_insurer(spark, source, period, fold_case=False)
+def admissions_by_insurer(
+    spark: SparkSession, source: str, period: Period | None = None, collation: str | None = None
+) -> DataFrame:
+    """Admissions begun in the period per insurer name (trailing spaces removed), name order.
+
+    With a ``collation``, names it holds equal are counted together and sorted by its rules,
+    as a database with that collation does.
+    """
+    return _admissions_by_insurer(spark, source, period, fold_case=False, collation=collation)
 
 
 def admissions_by_insurer_ci(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
