@@ -2,12 +2,14 @@
 
 Lines are compared by hash. Around every line lie two windows: the shortest run
 of lines that ends with it, and the shortest that begins with it, of at least
-``MIN_WORDS`` words. The smallest line hash of a window is its fingerprint, so
-any repeated run of that many words has a fingerprint in common with its
-original. Windows whose fingerprint stands in several places are compared line
-by line on both sides of it; all occurrences but the first are deleted. Every
-line of a repeated run lies in such a window, so whole runs go, while shorter
-repeats (a greeting, a licence line) stay.
+``MIN_WORDS`` words. The smallest line hash of each window is selected; as
+neighbouring windows mostly select the same line, few lines of a text are. Any
+repeated run of that many words has such a fingerprint in common with its
+original. Positions of equal fingerprints are joined, which leaves out all text
+without a counterpart. From the others the match is extended both ways, over the
+lines before and behind that equal those of the first occurrence. All occurrences
+but the first are deleted, so whole runs go, while shorter repeats (a greeting, a
+licence line) stay.
 """
 
 from __future__ import annotations
@@ -50,17 +52,24 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         counted.select("doc_id", "text_hash", F.array(
             window_of(ending, F.col("upto") >= min_words), window_of(beginning, total - F.col("before") >= min_words),
         ).alias("both"))
-        .select("doc_id", "text_hash", F.explode(F.array_distinct(F.array_compact("both"))).alias("run"))
+        .select("doc_id", "text_hash", F.explode(F.array_compact("both")).alias("run"))
         .select(
-            "doc_id", "text_hash", F.array_min("run.at").alias("first"), F.array_max("run.at").alias("last"),
-            F.array_min("run.hash").alias("fingerprint"), F.xxhash64(F.transform(F.array_sort("run"), lambda x: x["hash"])).alias("content"),
+            "doc_id", "text_hash", F.array_min(F.transform("run", lambda x: F.struct(x["hash"], x["at"]))).alias("selected"),
+            F.struct(
+                F.array_min("run.at").alias("first"), F.array_max("run.at").alias("last"),
+                F.xxhash64(F.transform(F.array_sort("run"), lambda x: x["hash"])).alias("content"),
+            ).alias("around"),
         )
     )
+    selected = windows.groupBy("doc_id", "text_hash", "selected").agg(F.collect_set("around").alias("around")).withColumn("fingerprint", F.col("selected.hash"))
+    position = F.struct("doc_id", "text_hash", "selected.at")
+    shared = selected.groupBy("fingerprint").agg(F.min(position).alias("a"), F.max(position).alias("b")).where("a != b").select("fingerprint")
+    matches = selected.join(shared, "fingerprint").select("doc_id", "text_hash", F.inline("around"))
     place = F.struct("doc_id", "text_hash", "first", "last")
-    # Fingerprint and content are grouped together: windows that share a fingerprint
-    # are the same passage only if all lines around it agree.
-    originals = windows.groupBy("fingerprint", "content").agg(F.min(place).alias("original"), F.max(place).alias("latest")).where("original != latest").drop("latest")
-    copies = windows.join(originals, ["fingerprint", "content"]).where(place != F.col("original"))
+    # The lines around a fingerprint may have come first elsewhere than the fingerprint
+    # itself, so each extent has an original of its own.
+    originals = matches.groupBy("content").agg(F.min(place).alias("original"), F.max(place).alias("latest")).where("original != latest").drop("latest")
+    copies = matches.join(originals, "content").where(place != F.col("original"))
     same_text = (F.col("doc_id") == F.col("original.doc_id")) & (F.col("text_hash") == F.col("original.text_hash"))
     begin = F.when(same_text, F.greatest("first", F.col("original.last") + 1)).otherwise(F.col("first"))
     return (

@@ -8,19 +8,27 @@ word sequences are laid side by side and compared.
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ward_analytics.llm.text_arrays import SPACES, byte_map, mix, seeds, text_bytes, word_hashes
 
 #: 1: the word counts, 0: it is ignored.
 MASKS = ("1110111", "1101011001", "11001010011", "111111")
+SHORTEST = min(map(len, MASKS))
 MIN_EQUAL = 12
+#: Of items too short for ``MIN_EQUAL`` words, this share must agree.
+MIN_SHARE = 0.75
+#: Items of fewer words are everyday phrases: they are found, but no reason to drop a document.
+MIN_LEAKED = 3
 MISMATCH = 2
 BLOCK_BYTES = 8 << 20
 _WORDS = byte_map(SPACES + string.punctuation.encode())
@@ -35,17 +43,25 @@ class Passages:
     first: np.ndarray
     keys: np.ndarray
     places: np.ndarray
+    short: tuple[str, ...]
 
     @classmethod
     def of(cls, items: list, texts: pa.Array) -> Passages:
         words, first = word_hashes(*text_bytes(texts), _WORDS)
-        keys, places = masked(words, first)
+        found, lengths = [masked(words, first, MASKS)], np.diff(first)
+        # Items shorter than all masks are looked up as a whole.
+        short = tuple("1" * int(n) for n in np.unique(lengths) if 0 < n < SHORTEST)
+        for mask in short:
+            keys, places = masked(words, first, [mask])
+            whole = np.isin(places, first[:-1][lengths == len(mask)])
+            found.append((keys[whole], places[whole]))
+        keys, places = map(np.concatenate, zip(*found, strict=True))
         order = np.argsort(keys, kind="stable")
-        return cls(items, words, first, keys[order], places[order])
+        return cls(items, words, first, keys[order], places[order], short)
 
     def overlaps(self, words: np.ndarray) -> dict[int, tuple[int, int, int, int]]:
         """For one document's words: item -> (equal words, first word here, first word there, length)."""
-        keys, at = masked(words, np.array([0, len(words)]))
+        keys, at = masked(words, np.array([0, len(words)]), MASKS + self.short)
         low = np.searchsorted(self.keys, keys)
         hit = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == keys) if len(self.keys) else []
         if not len(hit):
@@ -58,20 +74,26 @@ class Passages:
         for i, s in np.unique(np.stack([item, shift]), axis=1).T:
             begin, end = max(self.first[i], -s), min(self.first[i + 1], len(words) - s)
             equal = self.words[begin:end] == words[begin + s : end + s]
-            n, a, b = best_stretch(equal)
-            if n >= min(MIN_EQUAL, self.first[i + 1] - self.first[i]) and n > found.get(i, (0,))[0]:
+            length = int(self.first[i + 1] - self.first[i])
+            n, a, b = whole_stretch(equal) if length * MIN_SHARE < MIN_EQUAL else best_stretch(equal)
+            if n >= needed(length) and n > found.get(i, (0,))[0]:
                 found[int(i)] = (n, int(begin + s + a), int(begin + a - self.first[i]), b - a)
         return found
 
 
-def masked(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes under every mask of all runs of words within one text, and where the runs begin."""
+def needed(length: int) -> int:
+    """How many words of an item with ``length`` words must agree; all, if it is shorter than the masks."""
+    return length if length < SHORTEST else min(MIN_EQUAL, max(SHORTEST, math.ceil(MIN_SHARE * length)))
+
+
+def masked(words: np.ndarray, first: np.ndarray, masks: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes under each of ``masks`` of all runs of words within one text, and where the runs begin."""
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     keys, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         n = len(words) - len(mask) + 1
         if n > 0:
-            h = np.full(n, number, np.uint64)
+            h = np.full(n, int("1" + mask, 2), np.uint64)
             for k, seed in enumerate(seeds(len(mask))):
                 if mask[k] == "1":
                     h += words[k : k + n] * (seed | np.uint64(1))
@@ -90,6 +112,12 @@ def best_stretch(equal: np.ndarray) -> tuple[int, int, int]:
     return int(equal[begin:end].sum()), begin, end
 
 
+def whole_stretch(equal: np.ndarray) -> tuple[int, int, int]:
+    """Equal words, and the stretch from the first to the last of them: short items count as a whole."""
+    at = np.flatnonzero(equal)
+    return (len(at), int(at[0]), int(at[-1]) + 1) if len(at) else (0, 0, 0)
+
+
 def passage_blocks(benchmark: DataFrame) -> Iterator[Passages]:
     """The benchmark (item_id, text) in blocks of about ``BLOCK_BYTES`` of text, so that any size fits a task."""
     rows = benchmark.select("item_id", "text").where("text is not null")
@@ -103,15 +131,15 @@ def passage_blocks(benchmark: DataFrame) -> Iterator[Passages]:
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
-    An item is found where at least ``MIN_EQUAL`` of its words (all, if it has
-    fewer) stand in the document in order, with few replaced words between.
-    Items shorter than the shortest mask say too little and are never found,
-    nor are null and empty texts. first_word and n_words give the place in the
+    An item is found where at least ``MIN_EQUAL`` of its words (of shorter items,
+    ``MIN_SHARE``) stand in the document in order, with few replaced words between.
+    Items shorter than the shortest mask are found where all their words stand.
+    Null and empty texts are never found. first_word and n_words give the place in the
     document, item_word that in the item, n_equal the words that agree.
     """
     kind, item_kind = (frame.schema[name].dataType.simpleString() for frame, name in ((docs, "doc_id"), (benchmark, "item_id")))
     schema = f"doc_id {kind}, item_id {item_kind}, n_equal int, first_word int, item_word int, n_words int"
-    kinds = _arrow_schema(schema)
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
     found = None
     for block in passage_blocks(benchmark):
         known = docs.sparkSession.sparkContext.broadcast(block)
@@ -129,11 +157,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def _arrow_schema(schema: str) -> pa.Schema:
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    return pa.schema([(name, kinds[kind]) for name, kind in (field.split(" ") for field in schema.split(", "))])
-
-
 def _search(texts: pa.Array, passages: Passages) -> Iterator[tuple[int, dict]]:
     words, first = word_hashes(*text_bytes(texts), _WORDS)
     for i in range(len(texts)):
@@ -142,15 +165,18 @@ def _search(texts: pa.Array, passages: Passages) -> Iterator[tuple[int, dict]]:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that hold no benchmark passage."""
+    """The rows of ``docs``, with all their columns, that hold no benchmark passage of ``MIN_LEAKED`` words or more."""
     at = docs.columns.index("text")
     for block in passage_blocks(benchmark):
         known = docs.sparkSession.sparkContext.broadcast(block)
 
+        def leaked(overlaps: dict) -> bool:
+            return any(n >= MIN_LEAKED for n, *_ in overlaps.values())
+
         def kept(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(len(batch), bool)
-                clean[[i for i, _ in _search(batch.column(at), known.value)]] = False
+                clean[[i for i, overlaps in _search(batch.column(at), known.value) if leaked(overlaps)]] = False
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(kept, docs.schema)

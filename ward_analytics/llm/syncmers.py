@@ -4,12 +4,15 @@ A run of ``K`` characters is a closed syncmer if the smallest of its inner runs
 of ``S`` characters is its first or its last. Whether a run is chosen depends
 on the run alone, so equal passages yield equal anchors wherever they stand.
 All anchors of a text fall into ``SLOTS`` slots by their hash; the fingerprint
-keeps 16 bits of the smallest hash in each slot, as fixed-length hexadecimal.
+keeps 16 bits of the smallest hash in each slot and the place of that anchor in
+the text, as fixed-length hexadecimal. Two texts are alike as far as they share
+anchors that stand in the same order.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +25,7 @@ K, S = 16, 8
 SLOTS = 128
 _EMPTY = np.uint64(2**64 - 1)
 _STEP = 1 << 19
+_SLOT = np.dtype([("hash", ">u2"), ("at", ">u4")])
 
 
 def _rolling(chars: np.ndarray, n: int) -> np.ndarray:
@@ -60,32 +64,47 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(at), np.concatenate(hashes)
 
 
-def slots(text: str) -> np.ndarray:
-    """Smallest anchor hash in each slot; slots without an anchor hold the largest value."""
-    least = np.full(SLOTS, _EMPTY)
-    hashes = anchors(text)[1]
-    np.minimum.at(least, (hashes % np.uint64(SLOTS)).astype(np.int64), hashes)
-    return least
+def slots(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest anchor hash in each slot and where it stands first; slots without an anchor hold the largest value."""
+    least, place = np.full(SLOTS, _EMPTY), np.zeros(SLOTS, np.int64)
+    at, hashes = anchors(text)
+    slot = (hashes % np.uint64(SLOTS)).astype(np.int64)
+    np.minimum.at(least, slot, hashes)
+    chosen = np.flatnonzero(hashes == least[slot])[::-1]
+    place[slot[chosen]] = at[chosen]
+    return least, place
 
 
-def as_text(least: np.ndarray) -> str:
-    """The fingerprint as hexadecimal, four digits a slot; an empty slot is ffff."""
-    short = np.where(least == _EMPTY, np.uint64(0xFFFF), (least >> np.uint64(16)) % np.uint64(0xFFFF))
-    return short.astype(">u2").tobytes().hex()
+def as_text(least: np.ndarray, place: np.ndarray) -> str:
+    """The fingerprint as hexadecimal, twelve digits a slot: four of the hash (ffff: empty), eight of the place."""
+    made = np.zeros(SLOTS, _SLOT)
+    made["hash"] = np.where(least == _EMPTY, np.uint64(0xFFFF), (least >> np.uint64(16)) % np.uint64(0xFFFF))
+    made["at"] = place
+    return made.tobytes().hex()
+
+
+def in_order(places: np.ndarray) -> int:
+    """Length of the longest increasing subsequence."""
+    ends: list[int] = []
+    for at in places.tolist():
+        i = bisect_left(ends, at)
+        ends[i : i + 1] = [at]
+    return len(ends)
 
 
 def likeness(one: str, other: str) -> float:
     """Estimated share of content that two fingerprinted texts have in common, 0 to 1.
 
-    Slots that agree estimate the anchors in both texts out of those in either;
-    the result is twice the common part over the sum of both. Equal texts give
+    Slots that agree, in the order of both texts, estimate the anchors in both out
+    of those in either; the result is twice the common part over the sum of both. Equal texts give
     1, also two empty ones.
     """
     if one == other:
         return 1.0
-    a, b = (np.frombuffer(bytes.fromhex(x), ">u2") for x in (one, other))
-    used = (a != 0xFFFF) | (b != 0xFFFF)
-    same = (used & (a == b)).sum() / used.sum()
+    a, b = (np.frombuffer(bytes.fromhex(x), _SLOT) for x in (one, other))
+    used = (a["hash"] != 0xFFFF) | (b["hash"] != 0xFFFF)
+    equal = np.flatnonzero(used & (a["hash"] == b["hash"]))
+    same = in_order(b["at"][equal[np.argsort(a["at"][equal])]]) / used.sum()
     return float(2 * same / (1 + same))
 
 
@@ -94,7 +113,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [as_text(slots(t or "")) for t in batch.column(1).to_pylist()]
+            prints = [as_text(*slots(t or "")) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.string())], ["doc_id", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -138,10 +157,10 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last, rows = None, []
     for batch in batches:
         for place, extra, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-            this = (place, doc_id, text, as_text(slots(text)), extra)
+            this = (place, doc_id, text, as_text(*slots(text)), extra)
             if last and last[0] == place and not last[4]:
                 edited = edit_to_next(last[2], text)
-                edited_print = as_text(slots(edited))
+                edited_print = as_text(*slots(edited))
                 rows.append((last[1], len(last[2]), hashlib.sha256(edited.encode()).hexdigest(), last[3], edited_print, likeness(last[3], edited_print), likeness(last[3], this[3])))
             last = this
         if rows:
