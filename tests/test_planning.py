@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixture_tables import write_tables
+from ward_analytics.operators.segments import entries_reaching
 from ward_analytics.plans import capacity_planning, patient_flow, reports
 from ward_analytics.schema import SCHEMAS, Period
 
@@ -57,6 +58,15 @@ def test_census_without_a_shift_has_no_change_points(spark, hospital):
     assert capacity_planning.census_change_points(spark, hospital[0], Period.of("2020-01-01", "2020-02-01")).count() == 0
 
 
+def test_current_admissions_keep_all_their_entries(spark, hospital):
+    folder, stays = hospital
+    day = START + 20 * 24 * HOUR
+    transfers, admissions = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("transfers", "admissions"))
+    kept = Counter(r.admission_id for r in entries_reaching(transfers, admissions, day.date()).collect())
+    current = {a for a, _, _, start, end in stays if max(start, end) >= day}
+    assert kept == Counter(a for a, *_ in stays if a in current) and len(current) < 150
+
+
 def test_ledger_equals_following_every_hour(spark, hospital):
     folder, stays = hospital
     hours = defaultdict(set)

@@ -14,6 +14,8 @@ several tasks instead of landing in one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,20 @@ def bed_segments(
     return close_segments(with_next_transfer(entries, hot_key_rows, counted), admissions)
 
 
+def entries_reaching(transfers: DataFrame, admissions: DataFrame, start: dt.date) -> DataFrame:
+    """The bed entries of admissions that can have a stay on or after ``start``, all of each.
+
+    A stay ends at a later entry or at the discharge, so an admission with neither on or after
+    that day is over. Both tests reach the scans; a report of recent months then sorts
+    recent admissions alone, however long the log is. Stays with an unknown end don't count.
+    """
+    since = ntz_literal(start)
+    discharged_later = admissions.filter((F.col("discharge_date") >= since) | (F.col("discharge_date") == open_date()))
+    moved_later = transfers.filter(F.col("transfer_date") >= since)
+    current = discharged_later.select("admission_id").union(moved_later.select("admission_id"))
+    return transfers.join(current, "admission_id", "left_semi")
+
+
 def overlapping_segments(
     segments: DataFrame,
     period: Period | None = None,

@@ -29,7 +29,7 @@ from ward_analytics.operators.occupancy import (
     summary_figures,
     unit_figures,
 )
-from ward_analytics.operators.segments import bed_segments, clipped_segments
+from ward_analytics.operators.segments import bed_segments, clipped_segments, entries_reaching
 from ward_analytics.schema import DEFAULT_BEDS, Period, beds_for
 from ward_analytics.sources.tables import HospitalTables
 
@@ -107,7 +107,8 @@ def occupancy_frames(
     null_is_open: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The report's rows before and after the summaries join (unsorted, all working columns)."""
-    transfers = tables.transfers
+    # Orphaned entries have an unknown end too, and no discharge to tell how old they are.
+    transfers = tables.transfers if null_is_open else entries_reaching(tables.transfers, tables.admissions, period.start)
     if not all_units(unit):
         transfers = transfers.join(admissions_seen_in(tables, unit, unit_from_segment), "admission_id", "left_semi")
     segments = bed_segments(transfers, tables.admissions, counted=tables.transfers)

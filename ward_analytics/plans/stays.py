@@ -216,7 +216,8 @@ def daily_midnight_census(
     """
     period = Period.of(first_day, last_day)
     t = HospitalTables(spark, source)
-    stays = seg.segment_instants(seg.bed_segments(t.transfers, t.admissions, counted=t.transfers)).filter(
+    entries = seg.entries_reaching(t.transfers, t.admissions, period.start)
+    stays = seg.segment_instants(seg.bed_segments(entries, t.admissions, counted=t.transfers)).filter(
         F.col("start_ts").isNotNull() & (F.col("is_open") | F.col("end_ts").isNotNull())
     )
     first_midnight = F.when(
