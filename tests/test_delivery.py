@@ -24,3 +24,15 @@ def test_monthly_reports_are_delivered_whole(spark, data_dir, scratch):
         assert units[unit].rows == len(rows)
     insurers = spark.read.parquet(f"{scratch}/pack/admissions_by_insurer")
     assert spark_rows(insurers)[1] == spark_rows(reports.admissions_by_insurer(spark, folder, april))[1]
+
+
+def test_occupancy_of_all_units_is_computed_once(spark, data_dir, scratch, monkeypatch):
+    computed = []
+    frames = reports.occupancy_frames
+    monkeypatch.setattr(reports, "occupancy_frames", lambda *a, **b: computed.append(a) or frames(*a, **b))
+    folder = f"{data_dir}/sf0.001"
+    manifest = delivery.monthly_report_pack(spark, folder, "2024-04-09", f"{scratch}/pack-once").filter("report = 'occupancy_report' and rows > 0")
+    assert len(computed) == 1
+    for r in manifest.collect():
+        report = reports.occupancy_report(spark, folder, Period.month(2024, 4), unit=r.unit_id)
+        assert [tuple(x) for x in report.select("unit_id", "occupancy_pct").distinct().collect()] == [(r.unit_id, r.occupancy_pct)]

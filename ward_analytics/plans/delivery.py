@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from ward_analytics.sources.tables import HospitalTables
 
 
 def monthly_report_pack(
-    spark: SparkSession, source: str, day: dt.date | str = "2024-04-09", target: str | None = None, at_once: int = 4
+    spark: SparkSession, source: str, day: dt.date | str = "2024-04-09", target: str | None = None
 ) -> DataFrame:
     """Delivers the day's discharge count and, for its month, the insurer report and one
     occupancy report per unit; returns the manifest, one row per delivered report.
@@ -23,7 +22,7 @@ def monthly_report_pack(
     Files lie in ``target`` (default: a new folder in the shared work folder) as
     Parquet, in folders named for the report, for occupancy with one ``unit=<id>``
     folder each. A report of several files continues from one file to the next by
-    name. ``at_once`` reports are computed side by side.
+    name. The occupancy of all units is computed once and dealt to their folders.
     """
     day = dt.date.fromisoformat(str(day))
     month = Period.month(day.year, day.month)
@@ -36,18 +35,13 @@ def monthly_report_pack(
 
     deliver(reports.discharge_count(spark, source, day), "discharge_count", "discharge_count")
     deliver(reports.admissions_by_insurer(spark, source, month), "admissions_by_insurer", "admissions_by_insurer")
-    with ThreadPoolExecutor(at_once) as pool:
-        done = [
-            pool.submit(
-                lambda unit: deliver(
-                    reports.occupancy_report(spark, source, month, unit=unit), "occupancy_report", f"occupancy_report/unit={unit}"
-                ),
-                unit,
-            )
-            for unit in units
-        ]
-        for delivered in done:
-            delivered.result()
+    occupancy = reports.occupancy_reports_per_unit(spark, source, month, job_dir(spark, "occupancy-rows"))
+    export_report(occupancy, f"{target}/occupancy_report", headers="occupancy_report", partition_by="unit")
+    delivered = {r.unit for r in occupancy.select("unit").distinct().collect()}
+    nothing = spark.createDataFrame([], occupancy.drop("unit").schema)
+    for unit in units:
+        if unit not in delivered:
+            deliver(nothing, "occupancy_report", f"occupancy_report/unit={unit}")
 
     def entry(name: str, found: DataFrame) -> DataFrame:
         headers = F.array(*[F.lit(h) for h in REPORT_HEADERS[name].values()])

@@ -21,15 +21,17 @@ from pyspark.sql import functions as F
 from ward_analytics.functions.capacity import beds_column
 from ward_analytics.operators import admissions as adm
 from ward_analytics.operators.occupancy import (
+    REPORT_COLUMNS,
     all_units,
     attach_summaries,
     available_hours,
     enrich_segments,
     occupancy_rows,
+    rounded_percentage,
     summary_figures,
     unit_figures,
 )
-from ward_analytics.operators.segments import bed_segments, clipped_segments, entries_reaching
+from ward_analytics.operators.segments import bed_segments, clipped_segments, counted_hours, entries_reaching, hours_label
 from ward_analytics.schema import DEFAULT_BEDS, Period, beds_for
 from ward_analytics.sources.tables import HospitalTables
 
@@ -177,6 +179,20 @@ def occupancy_report(
     )
 
 
+def occupancy_reports_per_unit(spark: SparkSession, source: str, period: Period, folder: str) -> DataFrame:
+    """The occupancy reports of all units in one table, each with its own percentage; ``unit`` tells whose a row is.
+
+    The rows are computed once and kept in ``folder``, since they are needed for the percentages too.
+    """
+    _, found = occupancy_frames(HospitalTables(spark, source), period, 0)
+    found.write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    percentage = rounded_percentage(F.sum(counted_hours()), available_hours(beds_column("unit_id"), period))
+    figures = rows.groupBy("unit_id").agg(percentage.alias("occupancy_pct"))
+    report = rows.join(F.broadcast(figures), "unit_id").select("*", hours_label().alias("hours_label"), F.col("unit_id").alias("unit"))
+    return report.orderBy("unit", F.col("hours").desc_nulls_last()).select(*REPORT_COLUMNS, "unit")
+
+
 def occupancy_report_all_units(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """The occupancy report for every unit, one hospital-wide percentage over 100 beds."""
     return occupancy_report(spark, source, period, unit=0)
@@ -288,6 +304,7 @@ __all__ = [
     "occupancy_report_end_at_midnight",
     "occupancy_report_null_open",
     "occupancy_report_segments_once",
+    "occupancy_reports_per_unit",
     "occupancy_summary",
     "unit_available_hours",
 ]
