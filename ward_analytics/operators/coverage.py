@@ -48,7 +48,11 @@ def stretches(stays: DataFrame, keys: list[str]) -> DataFrame:
 
 def presence(stays: DataFrame, keys: list[str]) -> DataFrame:
     """How many ``stays`` of each key are present: one row per span ``from_ts`` to ``to_ts``
-    between two changes. Give one row per admission and stretch to count admissions."""
+    between two changes, and how many were ``before`` it. Give one row per admission and stretch to
+    count admissions.
+
+    A key's history is summed day by day, so a busy unit is spread over many tasks.
+    """
     changes = stays.select(
         *keys,
         F.explode(
@@ -58,19 +62,42 @@ def presence(stays: DataFrame, keys: list[str]) -> DataFrame:
             )
         ).alias("e"),
     )
-    in_order = Window.partitionBy(*keys).orderBy("from_ts")
+    instants = changes.groupBy(*keys, F.to_date("e.at").alias("_day"), F.col("e.at").alias("from_ts")).agg(F.sum("e.change").alias("change"))
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    # What a day starts with stands before its first instant.
+    starts = instants.groupBy(*keys, "_day").agg(F.sum("change").alias("change"), F.min("from_ts").alias("first")).select(
+        *keys,
+        "_day",
+        F.lit(None).cast("timestamp_ntz").alias("from_ts"),
+        F.coalesce(F.sum("change").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("change"),
+        F.lead("first").over(by_day).alias("next_day"),
+    )
+    in_day = Window.partitionBy(*keys, "_day").orderBy(F.col("from_ts").asc_nulls_first())
+    present = F.sum("change").over(in_day)
     return (
-        changes.groupBy(*keys, F.col("e.at").alias("from_ts"))
-        .agg(F.sum("e.change").alias("change"))
+        instants.unionByName(starts, allowMissingColumns=True)
         .select(
             *keys,
             "from_ts",
-            F.lead("from_ts").over(in_order).alias("to_ts"),
-            F.sum("change").over(in_order).alias("present"),
+            F.coalesce(F.lead("from_ts").over(in_day), F.first("next_day").over(in_day)).alias("to_ts"),
+            present.alias("present"),
+            (present - F.col("change")).alias("before"),
         )
+        .filter(F.col("from_ts").isNotNull())
     )
 
 
+def latest_so_far(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the latest ``value`` of the key's rows up to this one by ``from_ts``, found day by day."""
+    dated = rows.withColumn("_day", F.to_date("from_ts"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(*keys, "_day").agg(F.max(value).alias(value))
+    starts = days.select(*keys, "_day", F.max(value).over(earlier).alias(value))
+    in_day = Window.partitionBy(*keys, "_day").orderBy(F.col("from_ts").asc_nulls_first())
+    found = dated.unionByName(starts, allowMissingColumns=True).withColumn(name, F.max(value).over(in_day))
+    return found.filter(F.col("from_ts").isNotNull()).select(*rows.columns, name)
+
+
 def covered_seconds(stays: DataFrame, key: str) -> DataFrame:
     """Adds ``seconds``: the time each row covers beyond the rows of its key that start earlier,
     so that their sum counts no instant twice."""
