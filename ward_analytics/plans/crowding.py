@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ward_analytics.functions.capacity import beds_column
 from ward_analytics.functions.text import clean_code
 from ward_analytics.functions.timeofday import date_literal, elapsed_seconds, ntz_literal
-from ward_analytics.operators.coverage import covered_seconds, covered_stays, presence, stretches
+from ward_analytics.operators.coverage import covered_seconds, covered_stays, latest_so_far, presence, stretches
 from ward_analytics.schema import Period, parse_month
 from ward_analytics.sources.tables import HospitalTables
 
@@ -34,15 +34,8 @@ def overbooked_beds(spark: SparkSession, source: str) -> DataFrame:
         .filter(F.col("bed").isNotNull())
     )
     by_admission = stretches(stays, [*BED, "admission_id"])
-    in_order = Window.partitionBy(*BED).orderBy("from_ts")
-    double = F.col("present") >= 2
-    spans = (
-        presence(by_admission, BED)
-        .withColumn("_before", F.lag("present", 1, 0).over(in_order))
-        .withColumn("_begins", F.when(double & (F.col("_before") < 2), F.col("from_ts")))
-        .withColumn("stretch", F.last("_begins", ignorenulls=True).over(in_order))
-        .filter(double)
-    )
+    double = presence(by_admission, BED).filter(F.col("present") >= 2)
+    spans = latest_so_far(double.withColumn("begins", F.when(F.col("before") < 2, F.col("from_ts"))), BED, "begins", "stretch")
     earlier = Window.partitionBy(*BED, "admission_id").orderBy("from_ts")
     arrivals = by_admission.select(*BED, "from_ts", F.lag("to_ts").over(earlier).alias("left_at"))
     newcomers = (
