@@ -161,3 +161,10 @@ def test_record_components_with_crowded_keys_match_plain_rounds(spark):
     split = {r.patient_id: r.label for r in models.connected_records(keys, hot_key_rows=10).collect()}
     assert split == plain
     assert set(plain.values()) == {1, 300}
+
+
+def test_a_long_chain_of_records_is_linked_in_few_rounds(spark):
+    # Record i shares one key with the record before it and one with the next.
+    chain = spark.range(1, 61).select(F.col("id").alias("patient_id"), F.explode(F.array(F.col("id").cast("string"), (F.col("id") + 1).cast("string"))).alias("key"))
+    labels = models.connected_records(chain, safety_rounds=12).collect()
+    assert {r.patient_id: r.label for r in labels} == dict.fromkeys(range(1, 61), 1)

@@ -295,11 +295,14 @@ def patient_link_keys(t: HospitalTables) -> DataFrame:
 def connected_records(
     keys: DataFrame, safety_rounds: int = 10000, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS
 ) -> DataFrame:
-    """Connected components of records linked through shared keys, by min-label propagation.
+    """Connected components of records linked through shared keys, by min-label propagation with shortcuts.
 
     Each round takes, per key, the smallest label of its records and gives each
     record the smallest label of its keys: two hash aggregates, never a pair
-    list. Rounds continue until no label changes (labels only decrease, so this
+    list. The record that a label names gets the smaller label too, and every
+    record then takes the label of the record that its own label names, so
+    rounds grow with the logarithm of the longest chain of records, not with
+    its length. Rounds continue until no label changes (labels only decrease, so this
     always ends); the keys and each round's labels are checkpointed to the
     shared folder to cut lineage. ``safety_rounds`` only guards against a
     runaway job: reaching it is an error, never a partial answer.
@@ -324,11 +327,12 @@ def connected_records(
             hot_labels = F.broadcast(per_key.join(hot, "key", "left_semi"))
             reached = ordinary.join(per_key, "key").unionByName(crowded.join(hot_labels, "key"))
         proposed = reached.groupBy("patient_id").agg(F.min("key_label").alias("new_label"))
-        merged = (
-            labels.join(proposed, "patient_id", "left")
-            .select("patient_id", "label", F.least("label", F.coalesce("new_label", "label")).alias("new"))
-            .checkpoint(eager=True)
-        )
+        joined = labels.join(proposed, "patient_id", "left").select("patient_id", "label", F.least("label", "new_label").alias("new"))
+        told = F.array(F.struct("patient_id", "label", "new"), F.struct(F.col("label").alias("patient_id"), F.lit(None).cast(keys.schema["patient_id"].dataType).alias("label"), "new"))
+        hooked = joined.select(F.inline(told)).groupBy("patient_id").agg(F.max("label").alias("label"), F.min("new").alias("new")).checkpoint(eager=True)
+        # Records that carry their own number lead nowhere.
+        onward = hooked.filter("new < patient_id").select(F.col("patient_id").alias("new"), F.col("new").alias("further"))
+        merged = hooked.join(onward, "new", "left").select("patient_id", "label", F.coalesce("further", "new").alias("new")).checkpoint(eager=True)
         changed = merged.filter(F.col("new") < F.col("label")).limit(1).count()
         labels = merged.select("patient_id", F.col("new").alias("label"))
         if not changed:
