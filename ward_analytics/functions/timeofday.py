@@ -31,12 +31,8 @@ def _col(c: Column | str) -> Column:
 def time_of_day_seconds(text: Column | str) -> Column:
     """Seconds after midnight of a time text; blank is 0, NULL or invalid text is NULL."""
     t = F.trim(_col(text))
-    parts = F.split(t, ":")
-    secs = (
-        parts.getItem(0).cast("int") * 3600
-        + parts.getItem(1).cast("int") * 60
-        + parts.getItem(2).cast("int")
-    )
+    # Counted from the end, as only the hour may have one digit; every row pays for this, and cutting is cheaper than splitting.
+    secs = F.substring_index(t, ":", 1).cast("int") * 3600 + F.substring(t, -5, 2).cast("int") * 60 + F.substring(t, -2, 2).cast("int")
     return F.when(t == "", F.lit(0)).when(t.rlike(TIME_TEXT), secs)
 
 
