@@ -328,3 +328,15 @@ def test_arguments_may_have_several_types_and_fixed_values(spark):
     table = spark.createDataFrame([(i, a) for i, a in enumerate(given)], "i int, a string")
     errors = table.select("i", tool_calls.argument_errors(F.lit("go"), F.col("a"), {"go": schema}).alias("e")).orderBy("i").collect()
     assert [r.e for r in errors] == [[], [], ["unit: not one of the allowed values", "x: not of type integer or null"]]
+
+
+def test_the_mixer_corrects_its_weights_after_each_bit(spark):
+    # Made up for the test: one gram that stands in one place, with odds for each order and bit.
+    odds = np.random.default_rng(3).integers(1, 30, (6, 2, 8)).astype(np.int8)
+    grams = spark.createDataFrame([(ord("a"), bytearray(odds.tobytes()), 1)], "gram long, odds binary, tuning long")
+    weights = np.full(6, 0.35)
+    for k in range(8):
+        inputs = odds[:, 1, k] * 0.1
+        weights += context_mixing.LEARNING_RATE * ((ord("a") >> (7 - k) & 1) - 1 / (1 + np.exp(-np.clip(weights @ inputs, -12, 12)))) * inputs
+    learned = context_mixing.learn_spelling(grams).weights
+    assert np.allclose(learned[6], weights) and np.all(learned[:6] == 0.35)
