@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import multiset_diff, spark_rows
-from ward_analytics.operators.ordering import hot_keys, lead_in_order
+from ward_analytics.operators.ordering import dealt_by_size, hot_keys, lead_in_order
 from ward_analytics.operators.segments import bed_segments
 from ward_analytics.sources.tables import load_table
 
@@ -137,3 +137,9 @@ def test_chunk_numbers_agree_when_range_bounds_come_from_a_sample(spark):
     split = lead_in_order(rows, "k", ["o"], ["v"], ["next_v"], hot_key_rows=1000, chunks=8, position="place")
     a, b = multiset_diff(spark_rows(split)[1], spark_rows(plain)[1])
     assert not a and not b
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark):
+    rows = spark.range(1000).withColumn("key", F.col("id") % 100)
+    assert dealt_by_size(rows, "key", rows, rows_per_task=20).rdd.getNumPartitions() == 50
+    assert dealt_by_size(rows, "key", rows) is rows

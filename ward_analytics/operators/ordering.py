@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 # Groups larger than this many rows are split across tasks.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 
+# A task sorts about so many rows of a stored table; larger tables are dealt to more tasks.
+ROWS_PER_TASK = 250_000
+
 CHUNK = "_chunk"
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
@@ -189,6 +192,15 @@ def _split_lead(
     )
 
 
+def dealt_by_size(df: DataFrame, key: str, counted: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` dealt by ``key`` to as many tasks as the stored table ``counted`` needs, if the session's setting is lower.
+
+    Later steps by the same key stay in these tasks, so none of them sorts more as the table grows.
+    """
+    tasks = -(-counted.count() // rows_per_task)
+    return df.repartition(tasks, key) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+
+
 def lead_in_order(
     df: DataFrame,
     key: str,
@@ -205,13 +217,15 @@ def lead_in_order(
     row's 1-based place in its group under that name.
 
     ``hot_key_rows=None`` always uses the ordinary window; ``counted`` is passed to
-    ``split_hot``.
+    ``split_hot`` and ``dealt_by_size``.
     """
     if hot_key_rows is None:
         return _plain_lead(df, key, order, columns, names, position)
     ordinary, hot = split_hot(df, key, hot_key_rows, counted)
+    if counted is not None:
+        ordinary = dealt_by_size(ordinary, key, counted)
     if hot is None:
-        return _plain_lead(df, key, order, columns, names, position)
+        return _plain_lead(ordinary, key, order, columns, names, position)
     return _plain_lead(ordinary, key, order, columns, names, position).unionByName(
         _split_lead(hot, key, order, columns, names, position, chunks)
     )
