@@ -22,6 +22,24 @@ def test_patients_move_only_if_their_bed_is_taken():
     assert plan.place(5, (601, "A"), day[5], day[7]) == (601, "B")
 
 
+def test_a_full_unit_is_not_searched_bed_by_bed():
+    class Bed(tuple):
+        looks = 0
+
+        def __hash__(self):
+            Bed.looks += 1
+            return super().__hash__()
+
+    beds = [Bed((601, str(i))) for i in range(1000)]
+    plan = UnitPlan(beds)
+    for i, bed in enumerate(beds):
+        plan.place(i, bed, 0, 10)
+    Bed.looks = 0
+    assert plan.place(5000, beds[7], 1, 5) == (None, None)
+    assert plan.place(3, beds[7], 1, 12) == beds[3]
+    assert Bed.looks < 50 and len(plan.held_by) == 1000
+
+
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 def test_no_planned_bed_holds_two_admissions(spark, data_dir, sample):
     source = f"{data_dir}/{sample}"

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ward_analytics.functions.text import clean_code
 from ward_analytics.operators.coverage import covered_stays
+from ward_analytics.sources.storage import job_dir
 from ward_analytics.sources.tables import HospitalTables
 
 STAY = ["admission_id", "room_id", "bed", "from_ts", "to_ts"]
@@ -21,51 +23,63 @@ class UnitPlan:
     """Who has which bed of one unit planned, as its stays come in the order of time.
 
     A bed that nobody holds any more is free. Stays that end are taken from a heap
-    when the next patient arrives, so each costs a few steps however many
-    there are, and memory grows with the beds and patients of one moment alone.
+    when the next patient arrives, and each admission's own beds are at hand, so a stay costs a few
+    steps however many stays and beds there are. Memory grows with the beds and patients of one moment alone.
     """
 
     def __init__(self, beds: list[tuple[int, str]]) -> None:
-        self.holders: dict[tuple, dict[int, pd.Timestamp]] = {bed: {} for bed in beds}
         self.free = dict.fromkeys(sorted(beds))
+        self.holder: dict[tuple, tuple] = {}
+        self.held_by: dict[int, set[tuple]] = {}
         self.ends: list[tuple] = []
 
-    def place(self, admission: int, recorded: tuple[int, str], start: pd.Timestamp, end: pd.Timestamp) -> tuple:
+    def place(self, admission: int, recorded: tuple[int, str], start: Any, end: Any) -> tuple:
         """The bed for a stay: the recorded one if no other admission holds it, else any free one, else none."""
         while self.ends and self.ends[0][0] <= start:
             over, holder, bed = heapq.heappop(self.ends)
-            if self.holders[bed].get(holder) == over:
-                del self.holders[bed][holder]
-                if not self.holders[bed]:
-                    self.free[bed] = None
-        own = self.holders[recorded]
-        if recorded in self.free or own.keys() == {admission}:
+            if self.holder.get(bed) == (holder, over):
+                del self.holder[bed]
+                self.free[bed] = None
+                self.held_by[holder].remove(bed)
+                if not self.held_by[holder]:
+                    del self.held_by[holder]
+        # An admission may hold a bed from an overlapping stay of its own.
+        own = self.held_by.get(admission, ())
+        if recorded in self.free or recorded in own:
             bed = recorded
         elif self.free:
             bed = next(iter(self.free))
+        elif own:
+            bed = min(own)
         else:
-            # An admission may hold a bed from an overlapping stay of its own.
-            bed = next((b for b, held in self.holders.items() if held.keys() == {admission}), None)
-            if bed is None:
-                return None, None
+            return None, None
         self.free.pop(bed, None)
-        until = max(end, self.holders[bed].get(admission, end))
-        self.holders[bed][admission] = until
+        until = max(end, self.holder[bed][1]) if bed in own else end
+        self.holder[bed] = (admission, until)
+        self.held_by.setdefault(admission, set()).add(bed)
         heapq.heappush(self.ends, (until, admission, bed))
         return bed
 
 
-def plan_beds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Beds for the stays of one unit after the other; each unit's stays come in order, its beds with the first."""
-    unit, plan = None, None
-    for frame in frames:
-        found = []
-        for row in frame.itertuples(index=False):
-            if row.beds is not None and row.unit_id != unit:
-                unit, plan = row.unit_id, UnitPlan([(b["room_id"], b["bed"]) for b in row.beds])
-            found.append(plan.place(row.admission_id, (row.room_id, row.bed), row.from_ts, row.to_ts))
-        rooms, beds = zip(*found, strict=True) if found else ((), ())
-        yield frame[STAY].assign(new_room_id=pd.array(rooms, "Int64"), new_bed=list(beds))
+def plan_beds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Beds for the stays of one unit after the other; each unit's beds come first, without an admission, then its stays in order."""
+    unit, beds, plan = None, [], None
+    for batch in batches:
+        stays = batch.filter(batch["admission_id"].is_valid())
+        instants = [batch[c].cast(pa.int64()).to_pylist() for c in ("from_ts", "to_ts")]
+        rooms, names = [], []
+        for in_unit, admission, room, bed, start, end in zip(*(batch[c].to_pylist() for c in ("unit_id", "admission_id", "room_id", "bed")), *instants, strict=True):
+            if admission is None:
+                if in_unit != unit:
+                    unit, beds = in_unit, []
+                beds.append((room, bed))
+                plan = None
+                continue
+            plan = plan or UnitPlan(beds)
+            new_room, new_bed = plan.place(admission, (room, bed), start, end)
+            rooms.append(new_room)
+            names.append(new_bed)
+        yield pa.RecordBatch.from_arrays([*(stays[c] for c in STAY), pa.array(rooms, pa.int64()), pa.array(names, pa.string())], [*STAY, "new_room_id", "new_bed"])
 
 
 def bed_reassignment_plan(spark: SparkSession, source: str) -> DataFrame:
@@ -78,10 +92,11 @@ def bed_reassignment_plan(spark: SparkSession, source: str) -> DataFrame:
     t = HospitalTables(spark, source)
     units = t.rooms.select("room_id", "unit_id")
     stays = covered_stays(t.transfers, t.admissions).withColumn("bed", clean_code("bed")).filter(F.col("bed").isNotNull())
-    stays = stays.join(units, "room_id").select("unit_id", *STAY).distinct()
-    beds = stays.groupBy("unit_id").agg(F.array_sort(F.collect_set(F.struct("room_id", "bed"))).alias("beds"))
-    first = stays.groupBy("unit_id").agg(F.min(F.struct("from_ts", "admission_id", "to_ts", "room_id", "bed")).alias("first")).join(beds, "unit_id")
-    order = ["from_ts", "admission_id", "to_ts", "room_id", "bed"]
-    is_first = F.struct(*order) == F.col("first")
-    listed = stays.join(first, "unit_id").select("unit_id", *STAY, F.when(is_first, F.col("beds")).alias("beds"))
-    return listed.repartition("unit_id").sortWithinPartitions("unit_id", *order).mapInPandas(plan_beds, PLAN_SCHEMA)
+    # Stored, as the list of beds and the plan both read them.
+    folder = job_dir(spark, "bed-stays")
+    stays.join(units, "room_id").select("unit_id", *STAY).distinct().write.parquet(folder)
+    stays = spark.read.parquet(folder)
+    beds = stays.select("unit_id", "room_id", "bed").distinct()
+    listed = stays.unionByName(beds, allowMissingColumns=True).repartition("unit_id")
+    in_order = listed.sortWithinPartitions("unit_id", "from_ts", "admission_id", "to_ts", "room_id", "bed")
+    return in_order.mapInArrow(plan_beds, PLAN_SCHEMA)
