@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from fixture_tables import write_tables
 from ward_analytics.operators.segments import entries_reaching
 from ward_analytics.plans import capacity_planning, patient_flow, reports
+from ward_analytics.plans.stays import midnight_census
 from ward_analytics.schema import SCHEMAS, Period
+from ward_analytics.sources.tables import HospitalTables
 
 START = dt.datetime(2024, 3, 1)
 UNIT_OF = {301: 30, 302: 30, 531: 53, 601: 60}
@@ -58,6 +60,15 @@ def test_census_without_a_shift_has_no_change_points(spark, hospital):
     assert capacity_planning.census_change_points(spark, hospital[0], Period.of("2020-01-01", "2020-02-01")).count() == 0
 
 
+def test_midnight_census_of_the_whole_log_equals_a_plain_count(spark, hospital):
+    folder, stays = hospital
+    t, period = HospitalTables(spark, folder), Period.of("2024-03-05", "2024-04-02")
+    midnights = [dt.datetime(2024, 3, 5) + i * 24 * HOUR for i in range(29)]
+    expected = Counter((m.date(), unit) for m in midnights for _, _, unit, start, end in stays if start <= m < end)
+    found = midnight_census(t, t.transfers, period).collect()
+    assert {(r.day, r.unit_id): r.census for r in found} == expected and len(found) == len(expected)
+
+
 def test_current_admissions_keep_all_their_entries(spark, hospital):
     folder, stays = hospital
     day = START + 20 * 24 * HOUR

@@ -14,7 +14,7 @@ from ward_analytics.functions.timeofday import elapsed_seconds
 from ward_analytics.operators.coverage import covered_stays
 from ward_analytics.operators.segments import TRANSFER_ORDER
 from ward_analytics.plans.admissions import distinct_admissions
-from ward_analytics.plans.stays import EMERGENCY_UNIT, daily_midnight_census, unit_transfer_flows
+from ward_analytics.plans.stays import EMERGENCY_UNIT, midnight_census, unit_transfer_flows
 from ward_analytics.schema import Period
 from ward_analytics.sources.tables import HospitalTables
 
@@ -50,7 +50,8 @@ def level_changes(counts: np.ndarray, change_cost: float = CHANGE_COST) -> list[
 def census_change_points(spark: SparkSession, source: str, period: Period = HISTORY) -> DataFrame:
     """Days on which a unit's midnight census shifted to a new level, with the mean before and after.
 
-    A unit brings one count a day to its task, however many stays it has.
+    A unit brings one count a day to its task, however many stays it has. Nearly every admission
+    reaches into so long a period, so none are looked for that ended before it.
     """
     days = pd.date_range(period.start, period.end)
 
@@ -62,7 +63,8 @@ def census_change_points(spark: SparkSession, source: str, period: Period = HIST
             {"unit_id": census["unit_id"].iloc[0], "day": days[first].date, "level_before": levels[:-1], "level_after": levels[1:]}
         )
 
-    census = daily_midnight_census(spark, source, period.start, period.end).filter("unit_id is not null")
+    t = HospitalTables(spark, source)
+    census = midnight_census(t, t.transfers, period).filter("unit_id is not null")
     return census.groupBy("unit_id").applyInPandas(shifts, "unit_id int, day date, level_before double, level_after double")
 
 

@@ -207,58 +207,47 @@ def daily_midnight_census(
     first_day: dt.date | str = "2024-04-01",
     last_day: dt.date | str = "2024-04-30",
 ) -> DataFrame:
-    """Occupied beds per physical unit at each midnight of the range.
+    """Occupied beds per physical unit at each midnight of the range."""
+    period = Period.of(first_day, last_day)
+    t = HospitalTables(spark, source)
+    return midnight_census(t, seg.entries_reaching(t.transfers, t.admissions, period.start), period)
+
+
+def midnight_census(t: HospitalTables, entries: DataFrame, period: Period) -> DataFrame:
+    """Beds occupied at each midnight of ``period`` by the stays of the given bed entries, per physical unit.
 
     A sweep rather than an expansion of every stay into its days: each stay adds
     +1 at the first midnight it covers and -1 after the last, the deltas are
     summed per (unit, day), and a running sum per unit gives the census. Work is
     proportional to the number of stays, not stays × days.
     """
-    period = Period.of(first_day, last_day)
-    t = HospitalTables(spark, source)
-    entries = seg.entries_reaching(t.transfers, t.admissions, period.start)
-    stays = seg.segment_instants(seg.bed_segments(entries, t.admissions, counted=t.transfers)).filter(
-        F.col("start_ts").isNotNull() & (F.col("is_open") | F.col("end_ts").isNotNull())
-    )
-    first_midnight = F.when(
-        F.col("start_ts") == F.to_date("start_ts").cast("timestamp_ntz"), F.to_date("start_ts")
-    ).otherwise(F.date_add(F.to_date("start_ts"), 1))
-    # The last midnight strictly before the end instant.
-    last_midnight = F.when(
-        F.col("end_ts") == F.to_date("end_ts").cast("timestamp_ntz"), F.date_sub(F.to_date("end_ts"), 1)
-    ).otherwise(F.to_date("end_ts"))
-    lo = F.greatest(first_midnight, date_literal(period.start))
-    hi = F.when(F.col("is_open"), date_literal(period.end)).otherwise(
-        F.least(last_midnight, date_literal(period.end))
-    )
-    spans = (
-        stays.select("room_id", lo.alias("lo"), hi.alias("hi"))
-        .filter(F.col("lo") <= F.col("hi"))
-        .join(_room_units(t), "room_id", "left")
-    )
+    stays = seg.segment_instants(seg.bed_segments(entries, t.admissions, counted=t.transfers))
+    instant_before = F.expr("INTERVAL '0.000001' SECOND")
+    first_midnight = F.date_add(F.to_date(F.col("start_ts") - instant_before), 1)
+    over = F.date_add(F.to_date(F.col("end_ts") - instant_before), 1)
+    # A stay without a midnight, or with an unknown end, is over on its first day and adds nothing.
+    spans = stays.select(
+        "room_id", first_midnight.alias("first"), F.when(first_midnight.isNotNull() & ~F.col("is_open"), F.greatest(first_midnight, over)).alias("over")
+    ).join(_room_units(t), "room_id", "left")
     deltas = spans.select(
         "unit_id",
         F.explode(
             F.array(
-                F.struct(F.col("lo").alias("day"), F.lit(1).alias("delta")),
-                F.struct(F.date_add("hi", 1).alias("day"), F.lit(-1).alias("delta")),
+                F.struct(F.col("first").alias("day"), F.lit(1).alias("delta")),
+                F.struct(F.col("over").alias("day"), F.lit(-1).alias("delta")),
             )
         ).alias("e"),
     ).select("unit_id", "e.day", "e.delta")
-    per_day = deltas.groupBy("unit_id", "day").agg(F.sum("delta").alias("delta"))
+    per_day = deltas.filter("day is not null").groupBy("unit_id", "day").agg(F.sum("delta").alias("delta"))
     by_day = Window.partitionBy("unit_id").orderBy("day")
+    first, last = date_literal(period.start), date_literal(period.end)
     running = per_day.select(
         "unit_id",
-        "day",
-        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("census"),
-        F.lead("day").over(by_day).alias("next_day"),
-    ).filter((F.col("census") >= 1) & (F.col("day") <= date_literal(period.end)))
-    until = F.least(F.date_sub(F.coalesce("next_day", F.date_add(date_literal(period.end), 1)), 1), date_literal(period.end))
-    return running.select(
-        F.explode(F.sequence(F.col("day"), until)).alias("day"),
-        F.col("unit_id"),
-        F.col("census").cast("long").alias("census"),
-    )
+        F.sum("delta").over(by_day).alias("census"),
+        F.greatest("day", first).alias("lo"),
+        F.least(F.date_sub(F.lead("day").over(by_day), 1), last).alias("hi"),
+    ).filter("census >= 1 AND lo <= hi")
+    return running.select(F.explode(F.sequence("lo", "hi")).alias("day"), "unit_id", F.col("census").cast("long").alias("census"))
 
 
 def approx_segment_hours_quantiles(spark: SparkSession, source: str, accuracy: int = 10000) -> DataFrame:
