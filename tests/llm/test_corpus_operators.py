@@ -340,3 +340,16 @@ def test_the_mixer_corrects_its_weights_after_each_bit(spark):
         weights += context_mixing.LEARNING_RATE * ((ord("a") >> (7 - k) & 1) - 1 / (1 + np.exp(-np.clip(weights @ inputs, -12, 12)))) * inputs
     learned = context_mixing.learn_spelling(grams).weights
     assert np.allclose(learned[6], weights) and np.all(learned[:6] == 0.35)
+
+
+def test_words_of_every_16_bit_character_get_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    from ward_analytics.llm.word_encoder import WordEncoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    characters = [chr(c) for c in [*range(0xD800), *range(0xE000, 0x10000)]]
+    # Made up: each character alone, between letters, and next to others of its block, with contractions and blanks.
+    texts = [f"it's a{''.join(characters[i : i + 40])} {' b'.join(characters[i : i + 40])}  we'll\n" for i in range(0, len(characters), 40)]
+    library = Tokenizer.from_file(path)
+    assert [ids.tolist() for ids in WordEncoder(path).encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
