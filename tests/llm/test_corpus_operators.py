@@ -109,6 +109,41 @@ def test_similar_texts_meet_in_a_crowd_of_unlike_ones(spark):
     assert met >= 1495
 
 
+def jobs_of(spark, name, work):
+    """The result of ``work`` and the number of Spark jobs it took."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        return work(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_crowd_of_near_copies_takes_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "CROWDED", 20)
+    # Made-up texts: each differs from the others in one word of its own.
+    texts = [" ".join(f"other{k}" if i == k else f"w{i}" for i in range(150)) for k in range(150)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found, jobs = jobs_of(spark, "crowd", lambda: chosen_path.similar_groups(table).collect())
+    links, _ = brute_groups(dict(enumerate(texts)))
+    assert {r.doc_id: r.n_links for r in found} == links
+    assert len({r.class_id for r in found}) == 1
+    assert jobs <= 70
+
+
+def test_components_join_chains_and_hubs(spark):
+    names = rng.sample(range(1000), 1000)
+    chain = list(zip(names[:60], names[1:61], strict=False))
+    hub = [(names[100], n) for n in names[101:900]]
+    edges = spark.createDataFrame([*chain, *hub, (names[950], names[950]), chain[0]], "a long, b long")
+    root = {r.node: r.root for r in chosen_path.components(edges).collect()}
+    for group in (names[:61], names[100:900]):
+        assert {root.get(n, n) for n in group} == {min(group)}
+    star = spark.createDataFrame([(n, 0) for n in range(1, 1000)], "a long, b long")
+    found, jobs = jobs_of(spark, "star", lambda: chosen_path.components(star).count())
+    assert found == 999
+    assert jobs <= 15
+
+
 def test_repeated_passages_go_and_short_repeats_stay(spark, docs):
     passage = [prose(20), prose(25), prose(12)]
     rows = [
