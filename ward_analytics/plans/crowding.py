overbooked_beds: sweep each bed's changes once, not once per figure

Symptom: overbooked_beds shuffled far more than it read, and put the bed log in order three times.
Evidence: The stretches fed one grouping and one join, which needed different columns, so Spark ran the sweep again for each. On 0.05 GB: 878 MB shuffled and 1486 MB read back.
Fix: One join and one grouping now give all figures of a stretch. Its end is the change that closes it, so each change no longer carries the time of the next one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3531 -> 2369 s, shuffle 7.80 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 54 -> 53 s, peak JVM execution memory of a task 2684 -> 2684 MB; at 6 GB of input CPU 14853 -> 9438 s, shuffle 37.97 -> 22.44 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 3406 -> 2357 s, shuffle 7.80 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 43 -> 47 s, peak JVM execution memory of a task 2684 -> 2684 MB.

@@ -34,28 +34,22 @@ def overbooked_beds(spark: SparkSession, source: str) -> DataFrame:
         .filter(F.col("bed").isNotNull())
     )
     by_admission = stretches(stays, [*BED, "admission_id"])
-    double = presence(by_admission, BED).filter(F.col("present") >= 2)
-    spans = latest_so_far(double.withColumn("begins", F.when(F.col("before") < 2, F.col("from_ts"))), BED, "begins", "stretch")
+    # The change that ends a stretch stands for its end.
+    double = presence(by_admission, BED).filter((F.col("present") >= 2) | (F.col("before") >= 2))
+    changes = latest_so_far(double.withColumn("begins", F.when(F.col("before") < 2, F.col("from_ts"))), BED, "begins", "stretch")
     earlier = Window.partitionBy(*BED, "admission_id").orderBy("from_ts")
-    arrivals = by_admission.select(*BED, "from_ts", F.lag("to_ts").over(earlier).alias("left_at"))
-    newcomers = (
-        arrivals.join(spans.select(*BED, "from_ts", "stretch"), [*BED, "from_ts"])
-        .filter(F.col("from_ts") > F.col("stretch"))
-        .filter(F.col("left_at").isNull() | (F.col("left_at") <= F.col("stretch")))
+    arrivals = by_admission.select(*BED, "from_ts", F.lit(True).alias("arrives"), F.lag("to_ts").over(earlier).alias("left_at"))
+    was_there = F.coalesce(F.col("left_at") > F.col("stretch"), F.lit(False))
+    newcomer = F.col("arrives") & (F.col("present") >= 2) & (F.col("from_ts") > F.col("stretch")) & ~was_there
+    return (
+        changes.join(arrivals, [*BED, "from_ts"], "left")
         .groupBy(*BED, "stretch")
-        .agg(F.count(F.lit(1)).alias("newcomers"))
-    )
-    found = spans.groupBy(*BED, "stretch").agg(
-        F.max("to_ts").alias("to_ts"),
-        F.max("present").alias("peak"),
-        F.min_by("present", "from_ts").alias("at_start"),
-    )
-    return found.join(newcomers, [*BED, "stretch"], "left").select(
-        *BED,
-        F.col("stretch").alias("from_ts"),
-        "to_ts",
-        "peak",
-        (F.col("at_start") + F.coalesce("newcomers", F.lit(0))).alias("admissions"),
+        .agg(
+            F.max("from_ts").alias("to_ts"),
+            F.max("present").alias("peak"),
+            (F.min_by("present", "from_ts") + F.count_if(newcomer)).alias("admissions"),
+        )
+        .withColumnRenamed("stretch", "from_ts")
     )
 
 
