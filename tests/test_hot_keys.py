@@ -8,6 +8,7 @@ from compare import multiset_diff, spark_rows
 from ward_analytics.operators.ordering import dealt_by_size, hot_keys, lead_in_order
 from ward_analytics.operators.segments import bed_segments
 from ward_analytics.sources.tables import load_table
+from ward_analytics.streaming.common import bucket_of
 
 
 def test_lead_split_over_chunks_matches_window(spark):
@@ -20,6 +21,19 @@ def test_lead_split_over_chunks_matches_window(spark):
     assert not a and not b
 
 
+def test_lead_dealt_by_bucket_matches_window_and_needs_no_second_shuffle(spark):
+    # Invented rows: key 1 holds most rows; ties, NULLs, a key without a value and copies.
+    rows = [(1, i // 3 if i % 7 else None, f"v{i}") for i in range(400)] + [(k, i // 2, "w") for k in (2, 3, None) for i in range(5)]
+    df = spark.createDataFrame(rows, "k long, o long, v string").withColumn("bucket", bucket_of("k", 4))
+    plain = lead_in_order(df, "k", ["o", "v"], ["v"], ["next_v"], hot_key_rows=None)
+    for hot_key_rows in (10, 1000):
+        dealt = lead_in_order(df, "k", ["o", "v"], ["v"], ["next_v"], hot_key_rows=hot_key_rows, counted=df, within="bucket")
+        a, b = multiset_diff(spark_rows(dealt)[1], spark_rows(plain)[1])
+        assert not a and not b
+    stored = dealt.withColumn("part", F.col("bucket")).repartition("part")
+    assert stored._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_segments_with_a_hot_admission(spark, data_dir):
     folder = f"{data_dir}/odd"
     transfers = load_table(spark, folder, "transfers")

@@ -133,3 +133,13 @@ def test_segment_store_replay_is_idempotent(spark, data_dir, scratch):
     store.apply(transfers, 0)
     store.apply(transfers, 0)
     _same(store.table(admissions), stays.bed_segments(spark, folder))
+
+
+def test_stays_are_stored_with_one_shuffle(spark, data_dir, scratch, monkeypatch):
+    store = jobs.SegmentStore(spark, f"{scratch}/segs", 8)
+    written = []
+    replace = store.segments.replace_buckets
+    monkeypatch.setattr(store.segments, "replace_buckets", lambda rows: (written.append(rows), replace(rows)))
+    store.apply(load_table(spark, f"{data_dir}/sf0.001", "transfers"), 0)
+    stored = written[0].repartition("bucket")
+    assert stored._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -29,6 +29,14 @@ def test_versions_stay_as_published(spark, scratch):
     assert table.unused(keep=1) and table.unused(keep=3) == []
 
 
+def test_a_join_with_an_empty_table_reads_nothing(spark, scratch):
+    stored = spark.createDataFrame([(1, "a"), (None, "b")], SCHEMA)
+    stored.write.parquet(f"{scratch}/other")
+    joined = VersionedTable(spark, f"{scratch}/t", SCHEMA).read().join(spark.read.parquet(f"{scratch}/other"), "key", "left")
+    assert joined.count() == 0
+    assert "parquet" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_replaced_parts_leave_the_others(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/t", SCHEMA)
     table.replace(spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], SCHEMA), "key")

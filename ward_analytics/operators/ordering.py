occupancy_monthly_incremental: order and store stays with one shuffle

Symptom: occupancy_monthly_incremental shuffled over six times what it read.
Evidence: Bed entries were shuffled by admission to put them in order and again by bucket to store them, and once more to count each admission's entries. The first batch also joined the still empty store with all admissions. On 0.10 GB: 640 MB shuffled, 616 MB read back, 38.5 million rows read.
Fix: Entries are dealt by bucket once, which serves both the order and the write. Very long admissions are found on a sample, and the optimizer is told when a stored table is empty.
Effect: at 1 GB of input CPU 1267 -> 1146 s, shuffle 6.70 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 1.83 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5722 -> 4290 s, shuffle 41.26 -> 31.62 GB, spill 1.96 -> 0.28 GB, read 12.28 -> 10.53 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1273 -> 1181 s, shuffle 6.44 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 1.82 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -144,9 +144,9 @@ def _orders(order: list[str]) -> list[Column]:
 
 
 def _plain_lead(
-    df: DataFrame, key: str, order: list[str], columns: list[str], names: list[str], position: str | None
+    df: DataFrame, key: str, order: list[str], columns: list[str], names: list[str], position: str | None, within: str | None = None
 ) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*_orders(order))
+    w = Window.partitionBy(*([within] if within else []), key).orderBy(*_orders(order))
     extra = [F.row_number().over(w).alias(position)] if position else []
     return df.select("*", *[F.lead(c).over(w).alias(n) for c, n in zip(columns, names)], *extra)
 
@@ -211,21 +211,25 @@ def lead_in_order(
     chunks: int | None = None,
     position: str | None = None,
     counted: DataFrame | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Adds ``names``: the ``columns`` of the next row of the same ``key`` in ``order``
     (ascending, NULLs first), NULL for a group's last row; with ``position``, also the
     row's 1-based place in its group under that name.
 
     ``hot_key_rows=None`` always uses the ordinary window; ``counted`` is passed to
-    ``split_hot`` and ``dealt_by_size``.
+    ``split_hot`` and ``dealt_by_size``. ``within`` names a column that is the same in all rows
+    of a key, such as its bucket: rows are then dealt to tasks by it, ready to be stored by it.
     """
     if hot_key_rows is None:
         return _plain_lead(df, key, order, columns, names, position)
     ordinary, hot = split_hot(df, key, hot_key_rows, counted)
-    if counted is not None:
+    if within:
+        ordinary = ordinary.repartition(within)
+    elif counted is not None:
         ordinary = dealt_by_size(ordinary, key, counted)
     if hot is None:
-        return _plain_lead(ordinary, key, order, columns, names, position)
-    return _plain_lead(ordinary, key, order, columns, names, position).unionByName(
+        return _plain_lead(ordinary, key, order, columns, names, position, within)
+    return _plain_lead(ordinary, key, order, columns, names, position, within).unionByName(
         _split_lead(hot, key, order, columns, names, position, chunks)
     )

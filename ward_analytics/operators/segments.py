@@ -49,13 +49,17 @@ def admission_order() -> Window:
 
 
 def with_next_transfer(
-    transfers: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS, counted: DataFrame | None = None
+    transfers: DataFrame,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    counted: DataFrame | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Adds ``next_date`` and ``next_time``: the following entry of the same admission.
 
     An admission with more than ``hot_key_rows`` entries is split over several
     tasks (see :mod:`ward_analytics.operators.ordering`); ``counted``, the
-    stored bed-entry table, lets those admissions be found on a sample.
+    stored bed-entry table, lets those admissions be found on a sample. ``within``
+    names the column with each admission's bucket, if the result is stored by it.
     """
     return lead_in_order(
         transfers,
@@ -65,6 +69,7 @@ def with_next_transfer(
         ["next_date", "next_time"],
         hot_key_rows=hot_key_rows,
         counted=counted,
+        within=within,
     )
 
 

@@ -59,7 +59,8 @@ class VersionedTable:
         """The rows of a version, by default the newest, or of some of its parts alone."""
         folders = [folder for name, folder in self.parts(version).items() if parts is None or name in set(map(str, parts))]
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            # The limit tells the optimizer that there are no rows, so joins with them read nothing.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def append(self, rows: DataFrame, step: str | int | None = None) -> int:

@@ -22,6 +22,7 @@ from ward_analytics.sources.storage import job_dir
 from ward_analytics.sources.tables import HospitalTables
 from ward_analytics.sources.versions import VersionedTable
 from ward_analytics.streaming.common import (
+    BUCKET,
     BucketedTable,
     run_available,
     stream_table,
@@ -228,8 +229,9 @@ class SegmentStore:
             return []
         log = self.log.read(buckets).filter(F.col("batch_id") != F.lit(batch_id)).unionByName(incoming)
         self.log.replace_buckets(log, batch_id)
-        entries = self.log.read(buckets).select(*[f.name for f in TRANSFERS.fields])
-        self.segments.replace_buckets(self.segments.with_bucket(with_next_transfer(entries)))
+        entries = self.log.read(buckets).drop("batch_id")
+        # Both tables have the same buckets, so one shuffle serves the order of entries and the write.
+        self.segments.replace_buckets(with_next_transfer(entries, counted=entries, within=BUCKET))
         return buckets
 
     def table(self, admissions: DataFrame) -> DataFrame:
